@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivergrid.functions.columns import mask_range
 from rivergrid.operators.combine import merge_outer, normalise
 from rivergrid.operators.grid import densify, fill_share, grid_sizes, pack_arrays
 from rivergrid.operators.keys import exclude_segments, key_check, split_quarantine
@@ -269,3 +270,75 @@ def run_panel_job(panel: Panel, members: DataFrame, out_dir: str, segment_major:
         grid = pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, values, inner_name="dates")
     grid.write.mode("overwrite").partitionBy("subset").parquet(paths["grid"])
     return paths
+
+
+# ---- subsets and fill statistics -----------------------------------------------------------
+
+def subset_member_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List entries that cannot name a grid segment: fractional, unknown, excluded or repeated."""
+    from pyspark.sql import Window
+
+    t = Tables(spark, base_dir)
+    m = t.subset_members()
+    known = t.reaches().select(F.col("seg_id_nat").cast("double").alias("seg_id_nat"), F.lit(True).alias("__known"))
+    first = Window.partitionBy("subset", "seg_id_nat").orderBy("pos")
+    j = m.join(known, "seg_id_nat", "left").withColumn("__rank", F.row_number().over(first))
+    v = F.col("seg_id_nat")
+    problem = (
+        F.when(v != F.floor(v), F.lit("fraction"))
+        .when(F.col("__known").isNull(), F.lit("unknown"))
+        .when(v == F.lit(float(OUTLET_SEGMENT)), F.lit("excluded"))
+        .when(F.col("__rank") > 1, F.lit("repeated"))
+    )
+    return j.select("subset", "pos", "seg_id_nat", problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def subset_membership_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per surveyed segment: every subset containing it, ``full`` included, sorted."""
+    from rivergrid.operators.subsets import membership_lookup
+
+    t = Tables(spark, base_dir)
+    return membership_lookup(t.reaches(), t.subset_members())
+
+
+def _model_clean_unruled(spark: SparkSession, base_dir: str) -> DataFrame:
+    df = exclude_segments(normalise(Tables(spark, base_dir).model_daily(), MODEL_SPEC.drop), MODEL_SPEC.exclude)
+    return split_quarantine(df)[0]
+
+
+def segment_aggregate_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per segment, modelled width under every supported aggregate function."""
+    from rivergrid.functions.aggregates import agg_expr
+
+    df = _model_clean_unruled(spark, base_dir)
+    x, order = F.col("seg_width"), F.col("date")
+    names = ["mean", "median", "min", "max", "sum", "count", "nunique", "std", "var", "sem", "skew", "first", "last"]
+    aggs = [agg_expr(n, x, order).alias(f"seg_width_{n}") for n in names]
+    out = df.groupBy("seg_id_nat").agg(*aggs)
+    return out.withColumns({
+        "seg_width_count": F.col("seg_width_count").cast("bigint"),
+        "seg_width_nunique": F.col("seg_width_nunique").cast("bigint"),
+    })
+
+
+def date_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date, statistics of masked upstream inflow temperature a grouped fill would use."""
+    df = _model_clean_unruled(spark, base_dir).withColumn(
+        "seg_tave_upstream", mask_range("seg_tave_upstream", -10.0, 50.0))
+    v = F.col("seg_tave_upstream")
+    return df.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_present"),
+        F.avg(v).alias("mean"), F.median(v).alias("median"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.stddev_samp(v).alias("std"),
+    )
+
+
+def global_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-table statistics of masked groundwater temperature a global fill would use."""
+    df = _model_clean_unruled(spark, base_dir).withColumn("seg_tave_gw", mask_range("seg_tave_gw", 0.0, 50.0))
+    v = F.col("seg_tave_gw")
+    return df.agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_present"),
+        F.avg(v).alias("mean"), F.median(v).alias("median"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"), F.stddev_samp(v).alias("std"), F.var_samp(v).alias("var"),
+    )

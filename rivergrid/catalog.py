@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rivergrid.plans import distances, ingest, network, observations, panels, sketches
+from rivergrid.plans import distances, exports, ingest, network, observations, panels, sketches
 
 QUERIES = {
     # ingest
@@ -68,6 +68,7 @@ QUERIES = {
     "basin_inventory": observations.basin_inventory,
     "observed_gap_runs": observations.observed_gap_runs,
     "delivery_copy_report": observations.delivery_copy_report,
+    "panel_csv_export": exports.panel_csv_export,
     # sketches
     "approx_sites_per_segment": sketches.approx_sites_per_segment,
     "approx_dimension_sizes": sketches.approx_dimension_sizes,

@@ -21,10 +21,10 @@ def matrix_to_pairs(wide: DataFrame, from_col: str = "from") -> DataFrame:
 
     Null cells are kept; a header like ``1002.0`` names segment 1002.
     """
-    value_cols = [c for c in wide.columns if c != from_col]
-    long = wide.unpivot([from_col], value_cols, "__to", "distance_m")
+    value_cols = [F.col(f"`{c}`") for c in wide.columns if c != from_col]
+    long = wide.unpivot([F.col(f"`{from_col}`").alias("__from")], value_cols, "__to", "distance_m")
     return long.select(
-        F.col(from_col).cast("double").cast("decimal(38,0)").cast("bigint").alias("from_seg"),
+        F.col("__from").cast("double").cast("decimal(38,0)").cast("bigint").alias("from_seg"),
         F.col("__to").cast("double").cast("decimal(38,0)").cast("bigint").alias("to_seg"),
         F.col("distance_m").cast("double").alias("distance_m"),
     )

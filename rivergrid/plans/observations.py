@@ -15,6 +15,7 @@ from rivergrid.operators.combine import merge_outer, normalise
 from rivergrid.operators.grid import densify
 from rivergrid.operators.keys import exclude_segments, split_quarantine
 from rivergrid.plans.panels import MODEL_SPEC, model_panel
+from rivergrid.session import cut_lineage
 from rivergrid.sources.tables import Tables
 from rivergrid.spec import OUTLET_SEGMENT
 
@@ -62,7 +63,7 @@ def aggregated_combined_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def aggregated_combined_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Combined grids from segment-day aggregates, so busy segments are kept, not quarantined."""
-    panel = aggregated_combined_frame(spark, base_dir)
+    panel = cut_lineage(aggregated_combined_frame(spark, base_dir))
     return densify(panel, Tables(spark, base_dir).subset_members())
 
 

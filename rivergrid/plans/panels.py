@@ -24,6 +24,7 @@ from rivergrid.operators.keys import exclude_segments, key_check, split_quaranti
 from rivergrid.operators.profile import profile, subset_profile, write_profile_log
 from rivergrid.operators.quality import apply_aggs, apply_qa, mask_counts
 from rivergrid.operators.subsets import fan_out, subset_names
+from rivergrid.session import cut_lineage
 from rivergrid.sources.tables import Tables
 from rivergrid.spec import MODEL_VARIABLES, OUTLET_SEGMENT, PLAIN_MODEL_SPEC, PanelSpec, standard_spec
 
@@ -93,7 +94,9 @@ def unchecked_observation_panel(spark: SparkSession, base_dir: str) -> Panel:
 
 
 def _grid(spark, base_dir, panel: Panel) -> DataFrame:
-    return densify(panel.clean, Tables(spark, base_dir).subset_members())
+    # The grid reads the cleaned panel three times (segment axis, date axis, values); storing it
+    # once in the checkpoint folder keeps the key-count shuffle and the rules from rerunning.
+    return densify(cut_lineage(panel.clean), Tables(spark, base_dir).subset_members())
 
 
 # ---- queries -------------------------------------------------------------------------------

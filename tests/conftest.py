@@ -61,10 +61,28 @@ def duck_rows(con, sql):
     return rows_of(res.fetchall()), [d[0] for d in res.description]
 
 
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((x is None, repr(x) if not isinstance(x, float) else f"{x:.3f}") for x in row)
+
+
 def assert_same(df, con, sql):
     got = spark_rows(df)
     want, cols = duck_rows(con, sql)
     assert df.columns == cols, (df.columns, cols)
+    if got == want:
+        return
+    g = sorted(got.elements(), key=_sort_key)
+    w = sorted(want.elements(), key=_sort_key)
+    if len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)):
+        return
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]

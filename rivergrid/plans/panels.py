@@ -345,3 +345,25 @@ def global_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(v).alias("mean"), F.median(v).alias("median"), F.min(v).alias("min"), F.max(v).alias("max"),
         F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"), F.stddev_samp(v).alias("std"), F.var_samp(v).alias("var"),
     )
+
+
+def run_observation_grids_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the unchecked observation grids segment-major (yearly array chunks per segment and
+    subset), plus temperature-only and discharge-only full grids, and the quarantine."""
+    panel = unchecked_observation_panel(spark, base_dir)
+    members = Tables(spark, base_dir).subset_members()
+    base = f"{out_dir.rstrip('/')}/{panel.spec.name}"
+    paths = {"quarantine": f"{base}_quarantine", "panel": f"{base}_panel"}
+    panel.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    panel.clean.write.mode("overwrite").parquet(paths["panel"])
+    stored = spark.read.parquet(paths["panel"])
+    grid = densify(stored, members)
+    paths["grid"] = f"{base}_grid"
+    pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, ["temp_c", "discharge_cms"], inner_name="dates") \
+        .write.mode("overwrite").partitionBy("subset").parquet(paths["grid"])
+    for var in ("temp_c", "discharge_cms"):
+        only = stored.where(F.col(var).isNotNull()).select("seg_id_nat", "date", var)
+        full = densify(only, members.limit(0)).drop("subset")
+        paths[var] = f"{base}_{var}_full_grid"
+        pack_arrays(full, "seg_id_nat", "date", 365, [var], inner_name="dates").write.mode("overwrite").parquet(paths[var])
+    return paths

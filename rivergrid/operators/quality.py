@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rivergrid.functions.aggregates import agg_expr, agg_name
 from rivergrid.functions.columns import mask_range
-from rivergrid.spec import DATE, KEYS, AggRule, QaRule
+from rivergrid.spec import DATE, QaRule
 
 
 def _tmp(rule: QaRule) -> str:

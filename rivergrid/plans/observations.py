@@ -263,7 +263,7 @@ def delivery_copy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per delivered table: rows, distinct rows, copies and keys held by more than one distinct row."""
     t = Tables(spark, base_dir)
     frames = {
-        "model_daily": Tables(spark, base_dir).spark.read.parquet(t.path("model_daily")).withColumnRenamed("time", "date"),
+        "model_daily": spark.read.parquet(t.path("model_daily")).withColumnRenamed("time", "date"),
         "temp_obs": spark.read.parquet(t.path("temp_obs")),
         "flow_obs": spark.read.parquet(t.path("flow_obs")),
     }

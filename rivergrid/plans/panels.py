@@ -312,13 +312,18 @@ def _model_clean_unruled(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_aggregate_functions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per segment, modelled width under every supported aggregate function."""
     from rivergrid.functions.aggregates import agg_expr
+    from rivergrid.operators.quantiles import exact_quantiles
 
     df = _model_clean_unruled(spark, base_dir)
     x, order = F.col("seg_width"), F.col("date")
     names = ["mean", "median", "min", "max", "sum", "count", "nunique", "std", "var", "sem", "skew", "first", "last"]
-    aggs = [agg_expr(n, x, order).alias(f"seg_width_{n}") for n in names]
+    aggs = [agg_expr(n, x, order).alias(f"seg_width_{n}") for n in names if n != "median"]
     out = df.groupBy("seg_id_nat").agg(*aggs)
-    return out.withColumns({
+    # The median comes from the range-partitioned ranking, so a segment with very many rows is
+    # not sorted inside one task.
+    med = exact_quantiles(df, ["seg_id_nat"], "seg_width", [0.5], ["seg_width_median"])
+    out = out.join(med, "seg_id_nat", "left")
+    return out.select("seg_id_nat", *[f"seg_width_{n}" for n in names]).withColumns({
         "seg_width_count": F.col("seg_width_count").cast("bigint"),
         "seg_width_nunique": F.col("seg_width_nunique").cast("bigint"),
     })
@@ -326,25 +331,31 @@ def segment_aggregate_functions(spark: SparkSession, base_dir: str) -> DataFrame
 
 def date_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per date, statistics of masked upstream inflow temperature a grouped fill would use."""
+    from rivergrid.operators.quantiles import exact_quantiles
+
     df = _model_clean_unruled(spark, base_dir).withColumn(
         "seg_tave_upstream", mask_range("seg_tave_upstream", -10.0, 50.0))
     v = F.col("seg_tave_upstream")
-    return df.groupBy("date").agg(
+    stats = df.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_present"),
-        F.avg(v).alias("mean"), F.median(v).alias("median"), F.min(v).alias("min"), F.max(v).alias("max"),
-        F.stddev_samp(v).alias("std"),
+        F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"), F.stddev_samp(v).alias("std"),
     )
+    med = exact_quantiles(df, ["date"], "seg_tave_upstream", [0.5], ["median"])
+    return stats.join(med, "date", "left").select("date", "n_rows", "n_present", "mean", "median", "min", "max", "std")
 
 
 def global_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole-table statistics of masked groundwater temperature a global fill would use."""
+    from rivergrid.operators.quantiles import exact_quantiles
+
     df = _model_clean_unruled(spark, base_dir).withColumn("seg_tave_gw", mask_range("seg_tave_gw", 0.0, 50.0))
     v = F.col("seg_tave_gw")
+    median = exact_quantiles(df, [], "seg_tave_gw", [0.5], ["median"]).select("median").scalar()
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_present"),
-        F.avg(v).alias("mean"), F.median(v).alias("median"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
         F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"), F.stddev_samp(v).alias("std"), F.var_samp(v).alias("var"),
-    )
+    ).select("n_rows", "n_present", "mean", median.alias("median"), "min", "max", "sum", "std", "var")
 
 
 def run_observation_grids_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:

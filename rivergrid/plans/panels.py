@@ -176,26 +176,28 @@ def combined_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where((F.col("n_rows") > 1) | F.col("seg_id_nat").isNull() | F.col("date").isNull())
 
 
+# A profile reads the cleaned table twice (counts, quantiles), so the table is stored once first.
+
 def model_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile(model_panel(spark, base_dir).clean)
+    return profile(cut_lineage(model_panel(spark, base_dir).clean))
 
 
 def temperature_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile(temperature_panel(spark, base_dir).clean)
+    return profile(cut_lineage(temperature_panel(spark, base_dir).clean))
 
 
 def flow_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile(flow_panel(spark, base_dir).clean)
+    return profile(cut_lineage(flow_panel(spark, base_dir).clean))
 
 
 def combined_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile(combined_panel(spark, base_dir).clean)
+    return profile(cut_lineage(combined_panel(spark, base_dir).clean))
 
 
 def subset_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of the cleaned model panel per subset, with whole-network fills kept."""
     p = model_panel(spark, base_dir)
-    rows = fan_out(p.clean, Tables(spark, base_dir).subset_members())
+    rows = cut_lineage(fan_out(p.clean, Tables(spark, base_dir).subset_members()))
     values = [c for c in p.clean.columns if c not in ("seg_id_nat", "date")]
     return subset_profile(rows, values)
 

@@ -1,9 +1,9 @@
 -- Dense grids of temperature merged full outer with discharge; keys repeated after the merge are set aside.
 WITH t AS (
-  SELECT seg_id_nat, date, CASE WHEN isnan(mean_temp_c) THEN NULL ELSE mean_temp_c END AS mean_temp_c
+  SELECT seg_id_nat, date, CASE WHEN (CAST(mean_temp_c AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE mean_temp_c END AS mean_temp_c
   FROM temp_obs WHERE seg_id_nat IS DISTINCT FROM 1003
 ), f AS (
-  SELECT seg_id_nat, date, CASE WHEN isnan(discharge_cms) THEN NULL ELSE discharge_cms END AS discharge_cms
+  SELECT seg_id_nat, date, CASE WHEN (CAST(discharge_cms AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE discharge_cms END AS discharge_cms
   FROM flow_obs WHERE seg_id_nat IS DISTINCT FROM 1003
 ), j AS (
   SELECT coalesce(t.seg_id_nat, f.seg_id_nat) AS seg_id_nat, coalesce(t.date, f.date) AS date,

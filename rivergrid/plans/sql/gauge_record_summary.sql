@@ -2,5 +2,5 @@
 SELECT site_id, min(seg_id_nat) AS seg_id_nat, count(DISTINCT seg_id_nat) AS n_segments,
        min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_days, count(*) AS n_rows,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flow_obs x WHERE x.site_id IS NOT DISTINCT FROM t.site_id)) AS n_copies,
-       count(*) FILTER (WHERE discharge_cms IS NOT NULL AND NOT isnan(discharge_cms) AND discharge_cms >= 0) AS n_present
+       count(*) FILTER (WHERE discharge_cms IS NOT NULL AND NOT (CAST(discharge_cms AS VARCHAR) IN ('nan', '-nan')) AND discharge_cms >= 0) AS n_present
 FROM flow_obs t GROUP BY site_id

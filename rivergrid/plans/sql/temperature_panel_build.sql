@@ -1,6 +1,6 @@
 -- Dense temperature grids per subset from keys that occur once; values unchanged.
 WITH raw AS (
-  SELECT seg_id_nat, date, CASE WHEN isnan(mean_temp_c) THEN NULL ELSE mean_temp_c END AS mean_temp_c
+  SELECT seg_id_nat, date, CASE WHEN (CAST(mean_temp_c AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE mean_temp_c END AS mean_temp_c
   FROM temp_obs WHERE seg_id_nat IS DISTINCT FROM 1003
 ), counted AS (SELECT *, count(*) OVER (PARTITION BY seg_id_nat, date) AS n FROM raw),
 panel AS (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rivergrid.functions.aggregates import agg_expr, agg_name
 from rivergrid.functions.columns import mask_range
+from rivergrid.operators.quantiles import exact_quantiles
 from rivergrid.spec import DATE, QaRule
 
 
@@ -26,9 +27,16 @@ def _order_col(df: DataFrame):
     return F.col(DATE) if DATE in df.columns else None
 
 
+def _is_median(fn) -> bool:
+    # Medians are ranked across range partitions instead of one buffer per group.
+    return isinstance(fn, str) and fn == "median"
+
+
 def global_stat(df: DataFrame, variable: str, fn) -> F.Column:
     """A whole-table aggregate of the present values, as a scalar subquery column."""
     src = df.where(F.col(variable).isNotNull())
+    if _is_median(fn):
+        return exact_quantiles(src, [], variable, [0.5], ["__m"]).select("__m").scalar()
     return src.select(agg_expr(fn, F.col(variable), _order_col(src)).cast("double")).scalar()
 
 
@@ -43,11 +51,15 @@ def group_stats(df: DataFrame, rules: list[QaRule]) -> DataFrame:
     aggs = [
         agg_expr(r.fill, F.when(F.col(r.variable).isNotNull(), F.col(r.variable)), _order_col(df))
         .cast("double").alias(_tmp(r))
-        for r in rules
+        for r in rules if not _is_median(r.fill)
     ]
     # A group without any present value of a variable gets NULL for it.
     present = [F.count(F.col(r.variable)).alias(f"__n_{r.variable}") for r in rules]
     stats = df.groupBy(*by).agg(*aggs, *present)
+    for r in rules:
+        if _is_median(r.fill):
+            med = exact_quantiles(df.where(F.col(r.variable).isNotNull()), by, r.variable, [0.5], [_tmp(r)])
+            stats = stats.join(med, on=by, how="left")
     return stats.select(*by, *[
         F.when(F.col(f"__n_{r.variable}") > 0, F.col(_tmp(r))).alias(_tmp(r)) for r in rules
     ])
@@ -107,7 +119,10 @@ def attach_group_agg(df: DataFrame, variable: str, fn="mean", level: str = "seg_
     """Add ``{variable}_{fn}``: ``fn`` over all rows sharing ``level`` (NULL level: no value)."""
     name = f"{variable}_{agg_name(fn)}"
     order = F.col(DATE) if DATE in df.columns and level != DATE else None
-    stats = df.groupBy(level).agg(agg_expr(fn, F.col(variable), order).alias(name))
+    if _is_median(fn):
+        stats = exact_quantiles(df, [level], variable, [0.5], [name])
+    else:
+        stats = df.groupBy(level).agg(agg_expr(fn, F.col(variable), order).alias(name))
     return df.join(stats, on=level, how="left").select(*df.columns, name)
 
 

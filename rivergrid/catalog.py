@@ -39,6 +39,7 @@ QUERIES = {
     "global_fill_values": panels.global_fill_values,
     # distances
     "distance_matrix_build": distances.distance_matrix_build,
+    "distance_bundle_rows": distances.distance_bundle_rows,
     "upstream_segment_counts": distances.upstream_segment_counts,
     "matrix_antisymmetry_check": distances.matrix_antisymmetry_check,
     "nearest_downstream_gauge": distances.nearest_downstream_gauge,

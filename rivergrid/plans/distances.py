@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivergrid.operators.distance import (
-    all_axes, directions, matrix_cells, matrix_exclude, matrix_to_pairs, pack_matrix,
+    all_axes, matrix_cells, matrix_exclude, matrix_to_pairs, pack_matrix,
 )
 from rivergrid.sources.tables import Tables
 from rivergrid.spec import OUTLET_SEGMENT
@@ -32,13 +32,25 @@ def distance_matrix_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return cells
 
 
+def bundle_rows(pairs: DataFrame, members: DataFrame, exclude=(OUTLET_SEGMENT,)) -> DataFrame:
+    """Per subset and axis position: the label and the downstream, upstream and signed matrix rows
+    as arrays in axis order, NULL where the matrix has no cell."""
+    cells, axes = distance_cells(pairs, members, exclude)
+    return pack_matrix(cells, axes)
+
+
+def distance_bundle_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The square matrix bundles of ``full`` and every subset, one array row per matrix row."""
+    t = Tables(spark, base_dir)
+    return bundle_rows(t.reach_distances(), t.subset_members())
+
+
 def write_distance_bundles(pairs: DataFrame, members: DataFrame, out_dir: str, name: str = "distance_matrix",
                            suffix: str = "", exclude=(OUTLET_SEGMENT,)) -> str:
     """Write per subset the axis labels and the three square matrices (absent cells NULL),
     partitioned by subset and overwriting earlier outputs."""
-    cells, axes = distance_cells(pairs, members, exclude)
     path = f"{out_dir.rstrip('/')}/{name}{suffix}"
-    pack_matrix(cells, axes).write.mode("overwrite").partitionBy("subset").parquet(path)
+    bundle_rows(pairs, members, exclude).write.mode("overwrite").partitionBy("subset").parquet(path)
     return path
 
 

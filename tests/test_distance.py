@@ -50,3 +50,42 @@ def test_negative_zero_infinities_and_nulls(spark):
     got = {r.to_seg: (r.downstream, r.upstream) for r in directions(df).collect()}
     assert got[2] == (0.0, 0.0) and str(got[2][1]) == "0.0"
     assert got[3] == (INF, INF) and got[5] == (INF, INF) and got[4] == (None, None)
+
+
+def test_packed_rows_match_dense_assembly(spark):
+    import random
+
+    from rivergrid.plans.distances import bundle_rows
+
+    # A made-up sparse matrix: some cells absent, some NULL, the outlet 1003 listed but excluded.
+    rnd = random.Random(7)
+    segs = [11, 4, 25, 1003, 9, 30]
+    rows = []
+    for a in segs:
+        for b in segs:
+            if rnd.random() < 0.2:
+                continue
+            rows.append((a, b, None if rnd.random() < 0.1 else rnd.choice([-1.0, 1.0]) * rnd.randint(0, 500)))
+    pairs = spark.createDataFrame(rows, "from_seg bigint, to_seg bigint, distance_m double")
+    members = spark.createDataFrame([("s", 25.0, 0), ("s", 1003.0, 1), ("s", 4.0, 2), ("s", 25.0, 3), ("s", 9.0, 4)],
+                                    "subset string, seg_id_nat double, pos bigint")
+    got = {(r.subset, r.row_pos): r for r in bundle_rows(pairs, members).collect()}
+
+    cell = {(a, b): d for a, b, d in rows if 1003 not in (a, b)}
+    on_axis = sorted({a for a, _ in cell} | {b for _, b in cell})
+    axes = {"full": on_axis, "s": [s for s in (25, 4, 9) if s in on_axis]}
+
+    def views(d):
+        if d is None:
+            return None, None, None
+        return (float("inf") if d < 0 else d), (float("inf") if d > 0 else abs(d)), d
+
+    assert len(got) == sum(len(a) for a in axes.values())
+    for subset, axis in axes.items():
+        for i, a in enumerate(axis):
+            r = got[(subset, i)]
+            assert r.label == str(a)
+            want = [views(cell[(a, b)]) if (a, b) in cell else (None, None, None) for b in axis]
+            assert r.downstream == [w[0] for w in want]
+            assert r.upstream == [w[1] for w in want]
+            assert r.updown == [w[2] for w in want]

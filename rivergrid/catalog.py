@@ -32,6 +32,7 @@ QUERIES = {
     "qa_mask_report": panels.qa_mask_report,
     "model_segment_major_arrays": panels.model_segment_major_arrays,
     "model_date_major_arrays": panels.model_date_major_arrays,
+    "model_panel_chunked_by_subset": panels.model_panel_chunked_by_subset,
     "subset_member_check": panels.subset_member_check,
     "subset_membership_lookup": panels.subset_membership_lookup,
     "segment_aggregate_functions": panels.segment_aggregate_functions,

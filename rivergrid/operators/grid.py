@@ -105,17 +105,24 @@ def global_index(axis: DataFrame, col: str, name: str = "idx", partitions: int |
 
 
 def pack_arrays(grid: DataFrame, outer: str | list[str], inner: str, chunk_size: int, values: list[str],
-                inner_name: str | None = None) -> DataFrame:
+                inner_name: str | None = None, per: list[str] | None = None) -> DataFrame:
     """Lay each variable of a dense grid out along the ``inner`` axis, in chunks.
 
     One row per ``(outer, chunk)``: ``inner_name`` holds the chunk's inner coordinates ascending
     and each variable an aligned array, NULLs kept in place. The inner axis is numbered from 0
-    over the grid's distinct values; ``chunk`` is that number divided by ``chunk_size``.
+    over the grid's distinct values, or over each ``per`` group's own values (every subset grid
+    has its own axis); ``chunk`` is that number divided by ``chunk_size``.
     """
     inner_name = inner_name or inner
     outer = [outer] if isinstance(outer, str) else list(outer)
-    idx = global_index(grid.select(inner), inner, "__i")
-    rows = grid.join(idx, on=inner, how="inner").withColumn(
+    if per:
+        # One row per group and axis value: bounded by the axis length, not by the data.
+        axis = grid.select(*per, inner).distinct()
+        idx = axis.select(*per, inner, (F.row_number().over(Window.partitionBy(*per).orderBy(inner)) - 1).alias("__i"))
+        rows = grid.join(idx, on=[*per, inner], how="inner")
+    else:
+        rows = grid.join(global_index(grid.select(inner), inner, "__i"), on=inner, how="inner")
+    rows = rows.withColumn(
         "chunk", F.floor(F.col("__i") / F.lit(chunk_size)).cast("int")
     )
     packed = rows.groupBy(*outer, "chunk").agg(

@@ -253,6 +253,14 @@ def model_date_major_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     return pack_arrays(grid, "date", "seg_id_nat", 1000, values, inner_name="seg_ids")
 
 
+def model_panel_chunked_by_subset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every subset's dense model grid (``full`` included) packed per segment into yearly
+    (365-day) chunks of date-ordered arrays, counted along that subset's own date axis."""
+    grid = model_panel_build(spark, base_dir)
+    values = [c for c in grid.columns if c not in ("subset", "seg_id_nat", "date")]
+    return pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, values, inner_name="dates", per=["subset"])
+
+
 # ---- writing a whole panel job -------------------------------------------------------------
 
 def run_panel_job(panel: Panel, members: DataFrame, out_dir: str, segment_major: bool = False) -> dict[str, str]:
@@ -272,7 +280,7 @@ def run_panel_job(panel: Panel, members: DataFrame, out_dir: str, segment_major:
     grid = densify(stored, members)
     if segment_major:
         values = [c for c in stored.columns if c not in ("seg_id_nat", "date")]
-        grid = pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, values, inner_name="dates")
+        grid = pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, values, inner_name="dates", per=["subset"])
     grid.write.mode("overwrite").partitionBy("subset").parquet(paths["grid"])
     return paths
 
@@ -372,7 +380,8 @@ def run_observation_grids_job(spark: SparkSession, base_dir: str, out_dir: str)
     stored = spark.read.parquet(paths["panel"])
     grid = densify(stored, members)
     paths["grid"] = f"{base}_grid"
-    pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, ["temp_c", "discharge_cms"], inner_name="dates") \
+    pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, ["temp_c", "discharge_cms"], inner_name="dates",
+                per=["subset"]) \
         .write.mode("overwrite").partitionBy("subset").parquet(paths["grid"])
     for var in ("temp_c", "discharge_cms"):
         only = stored.where(F.col(var).isNotNull()).select("seg_id_nat", "date", var)

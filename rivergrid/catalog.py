@@ -33,6 +33,7 @@ QUERIES = {
     "model_segment_major_arrays": panels.model_segment_major_arrays,
     "model_date_major_arrays": panels.model_date_major_arrays,
     "model_panel_chunked_by_subset": panels.model_panel_chunked_by_subset,
+    "temperature_panel_written_grids": panels.temperature_panel_written_grids,
     "subset_member_check": panels.subset_member_check,
     "subset_membership_lookup": panels.subset_membership_lookup,
     "segment_aggregate_functions": panels.segment_aggregate_functions,

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivergrid.functions.columns import mask_range
 from rivergrid.operators.combine import merge_outer, normalise
@@ -24,7 +25,7 @@ from rivergrid.operators.keys import exclude_segments, key_check, split_quaranti
 from rivergrid.operators.profile import profile, subset_profile, write_profile_log
 from rivergrid.operators.quality import apply_aggs, apply_qa, mask_counts
 from rivergrid.operators.subsets import fan_out, subset_names
-from rivergrid.session import cut_lineage
+from rivergrid.session import cut_lineage, scratch_path
 from rivergrid.sources.tables import Tables
 from rivergrid.spec import MODEL_VARIABLES, OUTLET_SEGMENT, PLAIN_MODEL_SPEC, PanelSpec, standard_spec
 
@@ -285,6 +286,27 @@ def run_panel_job(panel: Panel, members: DataFrame, out_dir: str, segment_major:
     return paths
 
 
+def read_grids(spark: SparkSession, path: str) -> DataFrame:
+    """The per-subset grids a panel job stored, ``subset`` first and kept as text.
+
+    Subset names come back from folder names; reading with the stored schema and ``subset`` as
+    a string stops Spark from turning a name such as ``007`` into a number.
+    """
+    stored = spark.read.parquet(path).schema
+    data = [f for f in stored.fields if f.name != "subset"]
+    schema = T.StructType([*data, T.StructField("subset", T.StringType(), True)])
+    grids = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return grids.select("subset", *[f.name for f in data])
+
+
+def temperature_panel_written_grids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole temperature panel job into a new folder under the shared checkpoint folder
+    and read its stored per-subset grids back: the rows the lazy grid promises, after the write."""
+    out = scratch_path(spark, "temperature_panel_job")
+    paths = run_panel_job(temperature_panel(spark, base_dir), Tables(spark, base_dir).subset_members(), out)
+    return read_grids(spark, paths["grid"])
+
+
 # ---- subsets and fill statistics -----------------------------------------------------------
 
 def subset_member_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,3 +52,24 @@ def test_observation_grids_job(spark):
     row = packed.first()
     assert len(row.dates) == len(row.temp_c) == len(row.discharge_cms)
     assert spark.read.parquet(paths["temp_c"]).count() > 0
+
+
+def test_written_temperature_grids_read_back_to_the_lazy_grid(spark):
+    from conftest import assert_same, duck_views
+    from rivergrid.plans import reference_sql
+
+    d = data_dir("sf0.01")
+    back = panels.temperature_panel_written_grids(spark, d)
+    assert back.columns == panels.temperature_panel_build(spark, d).columns
+    assert dict(back.dtypes)["subset"] == "string"
+    assert_same(back, duck_views(d), reference_sql.load("temperature_panel_build"))
+
+
+def test_numeric_looking_subset_names_stay_text(spark):
+    out = tempfile.mkdtemp(prefix="rivergrid-grids-")
+    rows = [("007", 1, 2.0), ("full", 1, 3.0)]
+    spark.createDataFrame(rows, "subset string, seg_id_nat bigint, v double") \
+        .write.mode("overwrite").partitionBy("subset").parquet(out + "/g")
+    got = panels.read_grids(spark, out + "/g")
+    assert got.columns == ["subset", "seg_id_nat", "v"]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows)

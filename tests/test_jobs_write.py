@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from conftest import data_dir
 from rivergrid.plans import distances, panels
 from rivergrid.sources.tables import Tables
@@ -54,11 +56,12 @@ def test_observation_grids_job(spark):
     assert spark.read.parquet(paths["temp_c"]).count() > 0
 
 
-def test_written_temperature_grids_read_back_to_the_lazy_grid(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_written_temperature_grids_read_back_to_the_lazy_grid(spark, folder):
     from conftest import assert_same, duck_views
     from rivergrid.plans import reference_sql
 
-    d = data_dir("sf0.01")
+    d = data_dir(folder)
     back = panels.temperature_panel_written_grids(spark, d)
     assert back.columns == panels.temperature_panel_build(spark, d).columns
     assert dict(back.dtypes)["subset"] == "string"

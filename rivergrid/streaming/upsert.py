@@ -37,8 +37,13 @@ def month_of(col: str) -> F.Column:
 
 
 def overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``df`` (and only those) at ``path``."""
-    (df.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the month partitions present in ``df`` (and only those) at ``path``.
+
+    Rows are clustered by month with a rebalance, not a plain repartition: adaptive execution
+    splits a month too large for one task over several writers and merges small ones, so files
+    stay of a reasonable size and a busy month is never written by a single task.
+    """
+    (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
 
 

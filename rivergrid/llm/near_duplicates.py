@@ -98,16 +98,18 @@ def _both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingle sets of ``nodes`` (node), from ``texts`` (node, text)."""
-    found = texts.join(nodes.distinct(), "node", "left_semi").dropDuplicates(["node"])
+    """The shingle sets of ``nodes`` (node), from ``texts`` (node, text).
+
+    The nodes are as many as the corpus has candidates, so they are never broadcast.
+    """
+    found = texts.join(nodes.distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"])
     return staged(found.select("node", shingle_set("text").alias("shingles")), "shingle-sets")
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the candidate ``pairs`` that are similar enough."""
     likely = _both(pairs, nodes, "sketch").where(agreement("a_", "b_") >= LEAST_AGREEMENT).select("a", "b")
-    likely = staged(likely, "likely-pairs")
-    both = _both(likely, _shingle_sets(texts, likely.select(F.explode(F.array("a", "b")).alias("node"))), "shingles")
+    both = _both(staged(likely, "likely-pairs"), sets, "shingles")
     shared = F.size(F.array_intersect("a_", "b_"))
     return both.where(shared >= SIMILARITY * (F.size("a_") + F.size("b_") - shared)).select("a", "b")
 
@@ -167,14 +169,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     hubs = places.groupBy("bucket").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = staged(places.join(hubs, "bucket"), "shared-buckets")
     first = staged(shared.where("a < node").select("a", F.col("node").alias("b")).distinct(), "first-pairs")
-    links = staged(_linked(first, nodes, texts), "first-links")
+    sets = _shingle_sets(texts, shared.select("node"))
+    links = staged(_linked(first, nodes, sets), "first-links")
     classes = staged(connected_components(links), "first-classes")
 
     placed = shared.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("class"))
     mixed = placed.groupBy("bucket").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), F.count(F.lit(1)).alias("n"))
     mixed = mixed.where("lo < hi").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     placed = staged(placed.join(mixed, "bucket"), "mixed-buckets")
-    sets = _shingle_sets(texts, placed.select("node"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     compared = (
         placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

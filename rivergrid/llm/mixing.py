@@ -64,14 +64,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float
     parts = F.greatest(F.ceil(F.col("rate") / MAX_MEAN), F.lit(1)).cast("int")
     rates = rates.withColumn("mix_parts", parts).select(
         F.col("source").alias("mix_source"), "mix_parts", _thresholds(F.col("rate") / F.col("mix_parts")).alias("mix_below"))
-    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
+    key, source = F.col("mix_key"), F.col("source")
+    docs = docs.drop("copy")
+    rows = docs.select("source", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256), F.lit("")).alias("mix_key"),
+                       F.struct(*docs.columns).alias("doc"))
     draws = F.aggregate(
         F.sequence(F.lit(1), F.col("mix_parts")), F.lit(0),
         lambda n, part: n + F.size(F.filter("mix_below", lambda c: c <= F.col("mix_u")[part - 1])))
-    out = docs.drop("copy").join(rates, F.col("source").eqNullSafe(F.col("mix_source")))
+    out = rows.join(rates, source.eqNullSafe(F.col("mix_source")))
     out = out.withColumn("mix_u", F.transform(F.sequence(F.lit(1), F.col("mix_parts")),
-                                              lambda part: _uniform(F.lit(seed), key, F.col("source"), part)))
+                                              lambda part: _uniform(F.lit(seed), key, source, part)))
     out = out.withColumn("mix_n", draws).where("mix_n > 0")
     out = out.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_n"))))
-    out = out.withColumn("mix_order", F.xxhash64(F.lit(seed), F.lit("order"), key, F.col("source"), F.col("copy")))
-    return out.repartition("mix_order").sortWithinPartitions("mix_order").select(*docs.drop("copy").columns, "copy")
+    out = out.withColumn("mix_order", F.xxhash64(F.lit(seed), F.lit("order"), key, source, F.col("copy")))
+    return out.repartition("mix_order").sortWithinPartitions("mix_order").select("doc.*", "copy")

@@ -85,9 +85,9 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int32()))
 
 
-def _id(docs: DataFrame) -> Column:
-    """doc_id, or a negative number made of the text where it is null."""
-    return F.coalesce(docs["doc_id"].cast("long"), -1 - F.shiftrightunsigned(F.xxhash64(docs["text"]), 1))
+def _id() -> Column:
+    """doc_id, or a number of at least 2^62 made of the text where it is null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2))
 
 
 def _both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -154,13 +154,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id) for every row of ``docs``; class_id is the smallest doc_id of the class.
 
     A null text counts as empty, and texts without words are only alike if they are equal. Documents
-    with a null id take part under a negative number made of their text, which is the class_id where
-    a class has no other. Rows that share an id count as one document.
+    with a null id take part under a number of at least 2^62 made of their text, which is the class_id
+    where a class has no other. Rows that share an id count as one document.
     """
     send_package(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = docs.select(_id(docs).alias("node"), "text")
-    rows = staged(docs.select("doc_id", _id(docs).alias("id"), F.md5("text").alias("digest"), signature("text").alias("s"))
+    texts = docs.select(_id().alias("node"), "text")
+    rows = staged(docs.select("doc_id", _id().alias("id"), F.md5("text").alias("digest"), signature("text").alias("s"))
                   .select("doc_id", "id", "digest", "s.buckets", "s.sketch"), "signatures")
     nodes = staged(rows.groupBy("digest").agg(F.min_by(F.struct("buckets", "sketch"), "id").alias("s"), F.min("id").alias("node"))
                    .select("digest", "node", "s.buckets", "s.sketch"), "distinct-texts")
@@ -191,6 +191,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every class of near duplicates, the one of the smallest doc_id."""
-    keyed = docs.withColumn("near_id", F.coalesce(F.col("doc_id").cast("long"), -1 - F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 1)))
+    keyed = docs.select(_id().alias("near_id"), F.struct(*docs.columns).alias("doc"))
     kept = near_duplicate_classes(docs).select(F.col("class_id").alias("near_id")).distinct()
-    return keyed.join(kept, "near_id", "left_semi").dropDuplicates(["near_id"]).select(*docs.columns)
+    return keyed.join(kept, "near_id", "left_semi").dropDuplicates(["near_id"]).select("doc.*")

@@ -153,14 +153,15 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
         *[F.col(f"limits.limit_{m}") for m in MEASURES])
 
 
-def judge_quality(docs: DataFrame, keep_text: bool = True) -> DataFrame:
-    """``docs`` with its measures (``m_*``), m_base_failed and m_kept.
+def judge_quality(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Every row of ``docs`` as a struct ``doc`` with its measures (``m_*``), m_base_failed and m_kept.
 
-    The measured rows are stored once, since both the limits and the verdicts need them. ``docs``
-    needs columns lang, source and text. Texts are stored with the measures only if ``keep_text``.
+    ``carry`` names the columns that ``doc`` holds, by default all; inside the struct they can't clash
+    with the measures. The measured rows are stored once, since both the limits and the verdicts need
+    them. ``docs`` needs columns lang, source and text.
     """
-    measured = _with_shares(text_measures(docs))
-    measured = staged(measured if keep_text else measured.drop("text"), "quality-measures")
+    rows = docs.select(F.struct(*(docs.columns if carry is None else carry)).alias("doc"), "lang", "source", "text")
+    measured = staged(_with_shares(text_measures(rows)).drop("text"), "quality-measures")
     limits = staged(adaptive_limits(measured), "quality-limits")
     judged = measured.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang"))
                            & F.col("source").eqNullSafe(F.col("limit_source")), "left")
@@ -172,4 +173,4 @@ def judge_quality(docs: DataFrame, keep_text: bool = True) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text passes the base rules and its group's limits, columns unchanged."""
-    return judge_quality(docs).where("m_kept").select(*docs.columns)
+    return judge_quality(docs).where("m_kept").select("doc.*")

@@ -64,9 +64,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    judged = judge_quality(_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text"), keep_text=False)
+    judged = judge_quality(_table(spark, data_dir, "documents"), carry=["doc_id"])
     return judged.select(
-        "doc_id", *[F.col(f"m_{c}").alias(c) for c in (
+        "doc.doc_id", *[F.col(f"m_{c}").alias(c) for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
 
 

@@ -125,13 +125,11 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     of the new names are replaced.
     """
     host, path = host_and_path(F.col("url"))
-    df = pages.withColumns({"host": host, "path": path})
+    rest = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "blocked_share", "lower_bound")]
+    df = pages.select(F.struct(*rest).alias("page"), host.alias("host"), path.alias("path"))
     df = df.withColumn("u_rule", _rule_for(F.col("host"), F.col("path"), rules))
     verdict = F.col("u_rule.verdict")
     known = staged(host_reputation(df.select("host", (verdict == "block").alias("blocked"))), "host-reputation")
     df = df.join(known.select(F.col("host").alias("u_host"), "reputation"), F.col("host") == F.col("u_host"), "left")
     own = F.when(F.col("reputation.lower_bound") > MAX_BLOCKED, "block").otherwise("allow")
-    return df.withColumns({
-        "rule": F.col("u_rule.rule"), "verdict": F.coalesce(verdict, own),
-        "blocked_share": F.col("reputation.blocked_share"), "lower_bound": F.col("reputation.lower_bound"),
-    }).drop("u_rule", "u_host", "reputation")
+    return df.select("page.*", "host", "path", "u_rule.rule", F.coalesce(verdict, own).alias("verdict"), "reputation.*")

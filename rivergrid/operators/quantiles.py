@@ -2,10 +2,10 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer, so one
 large group (the whole table, or a segment holding a third of the rows) lands in one task. Here
-the value histogram is range-partitioned over ``(group, value)``, so a large group is split across
-many partitions; per-partition counts give every partition its rank offset, each partition ranks
-its own slice, and the two values around each wanted rank are picked by an equi-join on the
-partition and group. Only per-partition counts and the wanted ranks are small tables.
+the value histogram is cut into slices at split points that are chosen once, before the plan is
+made. A value's slice follows from the value alone, however the plan is run, and a large group has
+many slices. Counts give every slice its rank offset, each slice ranks its own values, and the two
+values around each wanted rank are picked by an equi-join on the slice and group.
 
 For probability ``p`` over ``n`` present values the quantile is taken at 0-based position
 ``p * (n - 1)``, interpolating linearly between its neighbours (the same rule as ``percentile``).
@@ -17,6 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def split_points(values: DataFrame, column: str, slices: int) -> list[float]:
+    """At most ``slices - 1`` ascending values that cut the column into slices of about equal size.
+
+    Runs a job; only the split points reach the driver.
+    """
+    at = [i / slices for i in range(1, slices)]
+    if not at:
+        return []
+    found = values.agg(F.percentile_approx(column, at, 100 * slices)).first()[0]
+    return sorted(set(found or []))
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
                     names: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Per group: one column per probability with the exact interpolated quantile of ``value``.
@@ -30,8 +42,8 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     v = df.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("__v"))
     hist = v.groupBy(*g, "__v").agg(F.count(F.lit(1)).alias("__c"))
 
-    # Range partitions hold contiguous runs of (group, value); number each partition's slice.
-    ranged = hist.repartitionByRange(nparts, *g, "__v").withColumn("__pid", F.spark_partition_id())
+    splits = F.array(*[F.lit(s) for s in split_points(hist, "__v", nparts)]).cast("array<double>")
+    ranged = hist.withColumn("__pid", F.size(F.filter(splits, lambda s: s <= F.col("__v"))))
     part = ranged.groupBy("__pid", *g).agg(F.sum("__c").alias("__s"))
     by_group = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
     part = part.select(

@@ -65,9 +65,17 @@ def local_path(path: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and start a fresh plan from it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the shared checkpoint folder and start a fresh plan from it.
+
+    The rows are stored as Parquet, so later steps read only the columns they need. The folder is
+    deleted when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 __all__ = ["local_session", "ensure_checkpoint_dir", "scratch_path", "cut_lineage", "local_path", "os"]

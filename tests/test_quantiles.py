@@ -3,7 +3,10 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from rivergrid.operators.grid import global_index
 from rivergrid.operators.quantiles import exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -35,3 +38,22 @@ def test_whole_table_group(spark):
     df = spark.createDataFrame([(float(x),) for x in [5, 1, 4, 2, 3, float("inf")]], "v double")
     r = exact_quantiles(df, [], "v", [0.0, 0.5, 0.9], partitions=3).collect()[0]
     assert (r.q0, r.q1) == (1.0, 3.5) and r.q2 == float("inf")
+
+
+@pytest.mark.parametrize("slices", [1, 8, 64])
+def test_result_does_not_depend_on_the_plan(spark, slices):
+    """Caching the input, or running an exchange again instead of reusing it, changes nothing."""
+    df = spark.range(20000).select((F.col("id") % 3).alias("g"), (F.hash("id") % 5000 / 7.0).alias("v")).repartition(5)
+    want = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, PROBS))).alias("p")).collect()}
+    cached = df.cache()
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            for rows in (cached, df.select("g", "v")):
+                got = {r[0]: list(r[1:]) for r in exact_quantiles(rows, ["g"], "v", PROBS, partitions=slices).collect()}
+                assert all(math.isclose(a, b, rel_tol=1e-12) for g in want for a, b in zip(got[g], want[g]))
+            index = {r.v: r.idx for r in global_index(cached, "v", partitions=slices).collect()}
+            assert [index[v] for v in sorted(index)] == list(range(len(index)))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+        cached.unpersist()

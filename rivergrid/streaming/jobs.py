@@ -16,25 +16,22 @@ from rivergrid.operators.quality import apply_aggs, apply_qa
 from rivergrid.plans.observations import segment_day_temperature_from
 from rivergrid.sources.tables import FLOW_OBS, MODEL_DAILY, TEMP_OBS
 from rivergrid.spec import OUTLET_SEGMENT, QaRule, STANDARD_AGGS, STANDARD_QA
-from rivergrid.streaming.upsert import BATCH, DAY, DayStore, month_of, overwrite_days, read_table, run_stream
+from rivergrid.streaming.upsert import BATCH, MONTH, MonthStore, month_of, overwrite_months, read_table, run_stream
 
 TEMP_VALUES = ["mean_temp_c", "min_temp_c", "max_temp_c"]
 
 
-def _with_day(df: DataFrame, col: str = "date") -> DataFrame:
-    return df.withColumn(DAY, month_of(col))
-
-
 # ---- temperature --------------------------------------------------------------------------
 
 def segment_day_temperature_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Segment-day temperature aggregates upserted as observation rows arrive; copies count once
     even across batches and restarts."""
-    store = DayStore(root)
+    store = MonthStore(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id).drop(BATCH, DAY)
-        store.publish("segment_day", _with_day(segment_day_temperature_from(rows)), batch_id)
+        rows = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id)
+        store.publish("segment_day", segment_day_temperature_from(rows.drop(BATCH, MONTH)), rows)
+        store.clear(spark)
 
     run_stream(spark, landing, TEMP_OBS, root, handle, files_per_batch)
     return store.table(spark, "segment_day")
@@ -43,14 +40,15 @@ def segment_day_temperature_stream(spark: SparkSession, landing: str, root: str,
 def temperature_panel_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The cleaned sparse temperature panel kept current; keys that become repeated move to the
     quarantine table."""
-    store = DayStore(root)
+    store = MonthStore(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id)
         keyed = exclude_segments(rows.select("seg_id_nat", "date", "mean_temp_c", "site_id", BATCH), (OUTLET_SEGMENT,))
         clean, quarantine = split_quarantine(keyed)
-        store.publish("panel", _with_day(clean.select("seg_id_nat", "date", "mean_temp_c")), batch_id)
-        store.publish("quarantine", _with_day(quarantine), batch_id)
+        store.publish("panel", clean.select("seg_id_nat", "date", "mean_temp_c"), rows)
+        store.publish("quarantine", quarantine, rows)
+        store.clear(spark)
 
     run_stream(spark, landing, TEMP_OBS, root, handle, files_per_batch)
     return store.table(spark, "panel")
@@ -60,7 +58,7 @@ def temperature_panel_stream(spark: SparkSession, landing: str, root: str, files
 
 def flow_daily_stream_counts(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-day counts of discharge rows, reporting gauges and usable values, kept current."""
-    store = DayStore(root)
+    store = MonthStore(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = store.merge(batch, batch_id)
@@ -69,7 +67,8 @@ def flow_daily_stream_counts(spark: SparkSession, landing: str, root: str, files
             F.count_distinct("site_id").alias("n_gauges"),
             F.count_if(present("discharge_cms")).alias("n_present"),
         )
-        store.publish("daily_counts", _with_day(counts), batch_id)
+        store.publish("daily_counts", counts, rows)
+        store.clear(spark)
 
     run_stream(spark, landing, FLOW_OBS, root, handle, files_per_batch)
     return store.table(spark, "daily_counts")
@@ -100,34 +99,34 @@ def flow_stream_validation(spark: SparkSession, landing: str, root: str, files_p
         checked.unpersist()
 
     run_stream(spark, landing, FLOW_OBS, root, handle, files_per_batch)
-    parts = [read_table(spark, f"{base}/{n}") for n in ("accepted", "quarantine")]
-    parts = [p.drop(BATCH) for p in parts if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = validate_flow(spark.createDataFrame([], FLOW_OBS))
+    for name in ("accepted", "quarantine"):
+        # Either table may be without rows.
+        stored = read_table(spark, f"{base}/{name}", out.schema)
+        out = out if stored is None else out.unionByName(stored.drop(BATCH))
     return out
 
 
 def flow_table_upsert(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge gauge rows into a table keyed by (site_id, date): new keys insert, stored keys are
     replaced. Values are stored as delivered (NaN stays NaN)."""
-    store = DayStore(root)
+    store = MonthStore(root)
     table = f"{store.root}/flow"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("date").isNotNull()).dropDuplicates(["site_id", "date"])
-        rows = _with_day(rows.select("site_id", "date", "seg_id_nat", "discharge_cms"))
-        existing = read_table(spark, table)
+        rows = rows.select("site_id", "date", "seg_id_nat", "discharge_cms").withColumn(MONTH, month_of("date"))
+        existing = read_table(spark, table, rows.schema)
         merged = rows
         if existing is not None:
-            touched = existing.join(rows.select(DAY).distinct(), DAY, "left_semi")
+            touched = existing.join(rows.select(MONTH).distinct(), MONTH, "left_semi")
             merged = touched.join(rows.select("site_id", "date"), ["site_id", "date"], "left_anti").unionByName(rows)
-        stage = store.staging("flow", batch_id)
-        merged.write.mode("overwrite").parquet(stage)
-        overwrite_days(spark.read.parquet(stage), table)
+        overwrite_months(store.stage(merged), table)
+        store.clear(spark)
 
     run_stream(spark, landing, FLOW_OBS, root, handle, files_per_batch)
-    return store.table(spark, "flow")
+    stored = read_table(spark, table)
+    return None if stored is None else stored.drop(MONTH)
 
 
 # ---- model --------------------------------------------------------------------------------
@@ -135,30 +134,26 @@ def flow_table_upsert(spark: SparkSession, landing: str, root: str, files_per_ba
 def model_panel_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The cleaned model panel kept current as model days arrive.
 
-    Per day the job keeps the quarantine-checked, range-checked rows and the per-date fill of
-    upstream temperature (which depends only on that day). The whole-table groundwater fill and
-    per-segment width means change with every batch, so the published panel is rebuilt from the
-    stored rows after each batch.
+    The stored panel holds the rows with good keys, range-checked, and the per-date fill of upstream
+    temperature, which depends on that day only; a batch revises just the months it touches. The
+    whole-table groundwater fill and the per-segment width means depend on all rows, so they are
+    applied when the panel is read.
     """
-    store = DayStore(root)
+    store = MonthStore(root)
     per_day_rules = tuple(r for r in STANDARD_QA if r.fill is None or r.fill_by)
     global_rules = tuple(QaRule(r.variable, fill=r.fill, fill_by=()) for r in STANDARD_QA if r.fill and not r.fill_by)
     global_masks = tuple(QaRule(r.variable, r.lo, r.hi) for r in STANDARD_QA if r.fill and not r.fill_by)
-    model_schema = MODEL_DAILY
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         df = nulls_for_nan(batch.withColumnRenamed("time", "date"))
-        rows = store.merge(df, batch_id).drop(BATCH, DAY)
-        clean, _ = split_quarantine(exclude_segments(rows, (OUTLET_SEGMENT,)))
-        checked = apply_qa(clean, per_day_rules + global_masks)
-        store.publish("checked", _with_day(checked), batch_id)
-        stored = store.table(spark, "checked")
-        panel = apply_aggs(apply_qa(stored, global_rules), STANDARD_AGGS)
-        panel.write.mode("overwrite").parquet(f"{store.root}/_staging/panel-{batch_id}")
-        spark.read.parquet(f"{store.root}/_staging/panel-{batch_id}").write.mode("overwrite").parquet(f"{store.root}/panel")
-
-    run_stream(spark, landing, model_schema, root, handle, files_per_batch)
-    return spark.read.parquet(f"{store.root}/panel")
+        rows = store.merge(df, batch_id)
+        clean, _ = split_quarantine(exclude_segments(rows.drop(BATCH, MONTH), (OUTLET_SEGMENT,)))
+        store.publish("checked", apply_qa(clean, per_day_rules + global_masks), rows)
+        store.clear(spark)
+
+    run_stream(spark, landing, MODEL_DAILY, root, handle, files_per_batch)
+    stored = store.table(spark, "checked")
+    return None if stored is None else apply_aggs(apply_qa(stored, global_rules), STANDARD_AGGS)
 
 
 __all__ = [

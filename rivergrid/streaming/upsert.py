@@ -1,95 +1,111 @@
-"""Idempotent per-day upserts driven by Structured Streaming micro-batches.
+"""Idempotent upserts driven by Structured Streaming micro-batches.
 
 Delivered rows arrive as files in a landing folder. Each micro-batch is handled in
-``foreachBatch``: its rows are tagged with the batch id and merged into a row store partitioned
-by month (a partition always holds whole days), replacing any rows an earlier attempt of the same batch wrote. Derived tables are then
-recomputed for just the days the batch touched and swapped in with dynamic partition overwrite.
+``foreachBatch``: its rows are tagged with the batch id and merged into a row store partitioned by
+month, replacing any rows an earlier attempt of the same batch wrote. Derived tables are then
+recomputed for just the months the batch touched and swapped in with dynamic partition overwrite.
 Because a replayed batch rewrites exactly the same partitions with the same content, the
 checkpointed stream survives restarts and lost executors without loss or double counting.
-New content is always staged first, so a partition is never overwritten by a query reading it.
+
+Dynamic overwrite replaces only partitions that get rows. So every derived month also gets one
+marker row, which readers leave out: a month whose last row leaves a table is replaced as well. New
+content is staged first, so a partition is never overwritten by a query reading it.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivergrid.session import local_path
-
-DAY = "__month"
+MONTH = "__month"
 BATCH = "__batch"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
+MARKER = "__marker"
+#: Month of rows without a date, and one that always has a marker, so that no table is without files.
+UNDATED, ALWAYS = "undated", "always"
 
 
 def month_of(col: str) -> F.Column:
     """The partition value of a row: the month of its date."""
-    return F.date_format(F.col(col), "yyyy-MM")
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit(UNDATED))
+
+
+def _folder(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table stored at ``path``, or None if nothing was ever written there.
+
+    A table that may be without rows needs its ``schema``.
+    """
+    fs, folder = _folder(spark, path)
+    if not fs.exists(folder):
+        return None
+    return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
 
 
-def overwrite_days(df: DataFrame, path: str) -> None:
+def overwrite_months(df: DataFrame, path: str) -> None:
     """Replace the month partitions present in ``df`` (and only those) at ``path``.
 
     Rows are clustered by month with a rebalance, not a plain repartition: adaptive execution
     splits a month too large for one task over several writers and merges small ones, so files
     stay of a reasonable size and a busy month is never written by a single task.
     """
-    (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(path))
+    (df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(path))
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
-class DayStore:
-    """Rows of a stream kept per day, each tagged with the micro-batch that delivered it."""
+class MonthStore:
+    """Rows of a stream kept by month, each tagged with the micro-batch that delivered it, and the
+    tables derived from them."""
 
     def __init__(self, root: str, date_col: str = "date"):
         self.root = root.rstrip("/")
         self.rows = f"{self.root}/rows"
         self.date_col = date_col
+        self._staged: list[str] = []
 
-    def staging(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/_staging/{name}-{batch_id}"
+    def stage(self, df: DataFrame) -> DataFrame:
+        """``df`` as written to a folder of its own and read back; ``clear`` removes the folder."""
+        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._staged.append(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def clear(self, spark: SparkSession) -> None:
+        """Remove what this store has staged."""
+        while self._staged:
+            fs, folder = _folder(spark, self._staged.pop())
+            fs.delete(folder, True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's rows; return every stored row of the days it touched."""
-        spark = batch.sparkSession
-        tagged = batch.withColumn(DAY, month_of(self.date_col)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        days = tagged.select(DAY).distinct()
-        existing = read_table(spark, self.rows)
-        merged = tagged
+        """Store the batch's rows; return every stored row of the months it touched."""
+        tagged = batch.withColumn(MONTH, month_of(self.date_col)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        existing = read_table(batch.sparkSession, self.rows, tagged.schema)
         if existing is not None:
-            kept = existing.join(days, DAY, "left_semi").where(F.col(BATCH) != F.lit(batch_id))
-            merged = kept.unionByName(tagged)
-        stage = self.staging("rows", batch_id)
-        merged.write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
-        overwrite_days(staged, self.rows)
-        return spark.read.parquet(stage)
-
-    def publish(self, name: str, derived: DataFrame, batch_id: int) -> None:
-        """Recomputed rows of the touched days replace those days in table ``name``."""
+            kept = existing.join(tagged.select(MONTH).distinct(), MONTH, "left_semi").where(F.col(BATCH) != batch_id)
+            tagged = kept.unionByName(tagged)
+        merged = self.stage(tagged)
+        overwrite_months(merged, self.rows)
+        return merged
+
+    def publish(self, name: str, derived: DataFrame, rows: DataFrame) -> None:
+        """Replace the months of ``rows`` in table ``name`` by what was ``derived`` from them."""
         spark = derived.sparkSession
-        stage = self.staging(name, batch_id)
-        derived.write.mode("overwrite").parquet(stage)
-        overwrite_days(spark.read.parquet(stage), f"{self.root}/{name}")
+        months = rows.select(MONTH).union(spark.range(1).select(F.lit(ALWAYS))).distinct()
+        dated = derived.withColumns({MONTH: month_of(self.date_col), MARKER: F.lit(False)})
+        marked = dated.unionByName(months.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
+        overwrite_months(self.stage(marked), f"{self.root}/{name}")
 
     def table(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """A derived table's rows; None if no file has arrived yet."""
         t = read_table(spark, f"{self.root}/{name}")
-        return None if t is None else t.drop(DAY)
+        return None if t is None else t.where(~F.col(MARKER)).drop(MONTH, MARKER)
 
 
 def run_stream(spark: SparkSession, landing: str, schema: T.StructType, root: str,
@@ -111,6 +127,3 @@ def run_stream(spark: SparkSession, landing: str, schema: T.StructType, root: st
     )
     q.awaitTermination()
 
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

@@ -53,7 +53,11 @@ def mask_range(c: str | Column, lo: float | None = None, hi: float | None = None
 
 def whole_id(c: str | Column, what: str = "segment id") -> Column:
     """A float-spelled id (``1002.0``) as BIGINT; a fraction fails the job, naming the value."""
-    x = col_of(c).cast("double")
+    return whole_number(F.nanvl(col_of(c).cast("double"), F.lit(None)), what)
+
+
+def whole_number(x: Column, what: str) -> Column:
+    """A number as BIGINT; a fraction fails the job, naming the value."""
     return F.when(x.isNull(), F.lit(None).cast("bigint")).when(
         x != F.floor(x),
         F.raise_error(F.concat(F.lit(f"{what} is not a whole number: "), x.cast("string"))),

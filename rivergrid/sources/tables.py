@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from rivergrid.functions.columns import nulls_for_nan
+from rivergrid.functions.columns import nulls_for_nan, whole_id
 from rivergrid.spec import MODEL_VARIABLES
 
 L, S, D, TS, B = T.LongType(), T.StringType(), T.DoubleType(), T.TimestampNTZType(), T.BooleanType()
@@ -78,7 +78,9 @@ def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...], what
                 raise TypeError(f"{what}: column {f.name} has type {have[f.name].simpleString()}, "
                                 f"expected {f.dataType.simpleString()}")
             if have[f.name] != f.dataType:
-                casts[f.name] = df[f.name].cast(f.dataType)
+                fractional = isinstance(have[f.name], (T.FloatType, T.DoubleType, T.DecimalType))
+                casts[f.name] = (whole_id(df[f.name], f"{what}: {f.name}") if fractional and isinstance(f.dataType, T.LongType)
+                                 else df[f.name].cast(f.dataType))
     return df.withColumns(casts) if casts else df
 
 

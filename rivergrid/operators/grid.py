@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivergrid.operators.subsets import FULL, member_segments
+from rivergrid.session import cut_lineage
 
 SEG, DATE = "seg_id_nat", "date"
 
@@ -88,11 +89,12 @@ def global_index(axis: DataFrame, col: str, name: str = "idx", partitions: int |
     """Number the distinct values of ``col`` from 0 in ascending order, without a global window.
 
     Values are range-partitioned; each partition numbers its own slice, and a prefix sum of the
-    per-partition counts (one row per partition) gives its offset.
+    per-partition counts (one row per partition) gives its offset. The partitioned axis is stored
+    before it is numbered, so both steps see the same partitions.
     """
     spark = axis.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = axis.select(col).distinct().repartitionByRange(n, col).withColumn("__pid", F.spark_partition_id())
+    ranged = cut_lineage(axis.select(col).distinct().repartitionByRange(n, col).withColumn("__pid", F.spark_partition_id()))
     local = ranged.withColumn("__r", F.row_number().over(Window.partitionBy("__pid").orderBy(col)))
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__c"))
     offsets = counts.select(
@@ -105,23 +107,25 @@ def global_index(axis: DataFrame, col: str, name: str = "idx", partitions: int |
 
 
 def pack_arrays(grid: DataFrame, outer: str | list[str], inner: str, chunk_size: int, values: list[str],
-                inner_name: str | None = None, per: list[str] | None = None) -> DataFrame:
+                inner_name: str | None = None, per: list[str] | None = None, axis: DataFrame | None = None) -> DataFrame:
     """Lay each variable of a dense grid out along the ``inner`` axis, in chunks.
 
     One row per ``(outer, chunk)``: ``inner_name`` holds the chunk's inner coordinates ascending
     and each variable an aligned array, NULLs kept in place. The inner axis is numbered from 0
     over the grid's distinct values, or over each ``per`` group's own values (every subset grid
-    has its own axis); ``chunk`` is that number divided by ``chunk_size``.
+    has its own axis); ``chunk`` is that number divided by ``chunk_size``. ``axis`` may name a table
+    that holds the same inner values (and ``per`` columns), such as the sparse panel, and spares
+    building the grid a second time to find them.
     """
+    axis = grid if axis is None else axis
     inner_name = inner_name or inner
     outer = [outer] if isinstance(outer, str) else list(outer)
     if per:
         # One row per group and axis value: bounded by the axis length, not by the data.
-        axis = grid.select(*per, inner).distinct()
-        idx = axis.select(*per, inner, (F.row_number().over(Window.partitionBy(*per).orderBy(inner)) - 1).alias("__i"))
+        idx = axis.select(*per, inner).distinct().select(*per, inner, (F.row_number().over(Window.partitionBy(*per).orderBy(inner)) - 1).alias("__i"))
         rows = grid.join(idx, on=[*per, inner], how="inner")
     else:
-        rows = grid.join(global_index(grid.select(inner), inner, "__i"), on=inner, how="inner")
+        rows = grid.join(global_index(axis.select(inner), inner, "__i"), on=inner, how="inner")
     rows = rows.withColumn(
         "chunk", F.floor(F.col("__i") / F.lit(chunk_size)).cast("int")
     )
@@ -148,15 +152,18 @@ def flatten_grid(df: DataFrame, outer: list[str], coord: str, values: list[str],
     return out.withColumns({v: nan_to_null(v) for v in values})
 
 
-def fill_share(grid: DataFrame, values: list[str]) -> DataFrame:
-    """Per subset and variable: grid cells, cells holding a value, and their share."""
-    aggs = [F.count(F.lit(1)).alias("n_cells")] + [F.count(F.col(v)).alias(f"__p_{v}") for v in values]
-    stats = grid.groupBy("subset").agg(*aggs)
-    structs = F.array(*[
-        F.struct(F.lit(v).alias("variable"), F.col("n_cells").cast("bigint").alias("n_cells"),
-                 F.col(f"__p_{v}").cast("bigint").alias("n_present"))
-        for v in values
-    ])
-    return stats.select("subset", F.inline(structs)).withColumn(
-        "share", F.try_divide(F.col("n_present").cast("double"), F.col("n_cells").cast("double"))
-    )
+def fill_share(panel: DataFrame, members: DataFrame, values: list[str]) -> DataFrame:
+    """Per subset and variable: cells of the subset's dense grid, cells holding a value, their share.
+
+    Only the sparse panel is counted; a subset without rows has no cells and a NULL share.
+    """
+    named = member_segments(members)
+    counts = [F.count(v).alias(v) for v in values]
+    own = panel.groupBy(SEG).agg(*counts)
+    rows = own.withColumn("subset", F.lit(FULL)).unionByName(own.join(named, SEG).select(*own.columns, "subset"))
+    present = rows.groupBy("subset").agg(*[F.sum(v).alias(v) for v in values])
+    stats = grid_sizes(panel, members).select("subset", "n_cells").join(present, "subset", "left")
+    cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.coalesce(v, F.lit(0)).cast("bigint").alias("n_present")) for v in values])
+    return stats.select("subset", "n_cells", F.inline(cells)).select(
+        "subset", "variable", "n_cells", "n_present",
+        F.try_divide(F.col("n_present").cast("double"), F.col("n_cells").cast("double")).alias("share"))

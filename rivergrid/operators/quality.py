@@ -96,14 +96,13 @@ def _apply_fills(df: DataFrame, pending: list[QaRule]) -> DataFrame:
 def apply_qa(df: DataFrame, rules) -> DataFrame:
     """Apply ``rules`` in order, skipping rules whose variable is absent."""
     pending: list[QaRule] = []
-    touched: set[str] = set()
     for r in rules:
         if r.variable not in df.columns:
             continue
-        reads = {r.variable, *r.fill_by}
-        if pending and reads & (touched | {p.variable for p in pending}):
-            df = _apply_fills(df, pending)
-            pending, touched = [], set()
+        # Pending fills must see their grouping columns as they are, and this rule what they filled.
+        filled, grouping = {p.variable for p in pending}, {c for p in pending for c in p.fill_by}
+        if filled & {r.variable, *r.fill_by} or r.variable in grouping:
+            df, pending = _apply_fills(df, pending), []
         if r.lo is not None or r.hi is not None:
             df = df.withColumn(r.variable, mask_range(r.variable, r.lo, r.hi))
         if r.fill is not None:
@@ -111,7 +110,6 @@ def apply_qa(df: DataFrame, rules) -> DataFrame:
             if missing:
                 raise ValueError(f"fill rule for {r.variable}: grouping column(s) {missing} absent")
             pending.append(r)
-            touched |= reads
     return _apply_fills(df, pending)
 
 

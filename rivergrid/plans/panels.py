@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivergrid.functions.columns import mask_range
-from rivergrid.operators.combine import merge_outer, normalise
+from rivergrid.operators.combine import merge_outer, merge_unique, normalise
 from rivergrid.operators.grid import densify, fill_share, grid_sizes, pack_arrays
 from rivergrid.operators.keys import exclude_segments, key_check, split_quarantine
 from rivergrid.operators.profile import profile, subset_profile, write_profile_log
 from rivergrid.operators.quality import apply_aggs, apply_qa, mask_counts
-from rivergrid.operators.subsets import fan_out, subset_names
+from rivergrid.operators.subsets import fan_out
 from rivergrid.session import cut_lineage, scratch_path
 from rivergrid.sources.tables import Tables
 from rivergrid.spec import MODEL_VARIABLES, OUTLET_SEGMENT, PLAIN_MODEL_SPEC, PanelSpec, standard_spec
@@ -45,18 +45,26 @@ class Panel:
 
 
 def prepare(df: DataFrame, spec: PanelSpec) -> Panel:
-    """Normalise, exclude, quarantine, then rules and aggregates over the whole table."""
+    """Normalise, exclude, quarantine, then rules and aggregates over the whole table.
+
+    Fills and aggregates read the table again, so rows with good keys are stored for them once.
+    """
     df = exclude_segments(normalise(df, spec.drop), spec.exclude)
     clean, quarantine = split_quarantine(df, spec.keys)
+    if any(r.variable in df.columns for r in [*(r for r in spec.qa if r.fill is not None), *spec.aggs]):
+        clean = cut_lineage(clean)
     clean = apply_aggs(apply_qa(clean, spec.qa), spec.aggs)
     return Panel(clean, quarantine, spec)
 
 
-def merged_observations(temp: DataFrame, flow: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Temperature and discharge merged on segment and date, exclusions applied to each input."""
-    t = exclude_segments(normalise(temp, spec.drop), spec.exclude)
-    f = exclude_segments(normalise(flow, spec.drop), spec.exclude)
-    return merge_outer([t, f], spec.keys)
+def prepare_merged(left: DataFrame, right: DataFrame, spec: PanelSpec) -> Panel:
+    """Two inputs merged on the panel keys, with the rules and aggregates of ``spec``.
+
+    Repeated and incomplete keys are multiplied only in the quarantine, when that is written.
+    """
+    left, right = (exclude_segments(normalise(df, spec.drop), spec.exclude) for df in (left, right))
+    clean = apply_aggs(apply_qa(merge_unique(left, right, spec.keys), spec.qa), spec.aggs)
+    return Panel(clean, split_quarantine(merge_outer([left, right], spec.keys), spec.keys)[1], spec)
 
 
 # ---- panels from a data folder -------------------------------------------------------------
@@ -75,10 +83,7 @@ def flow_panel(spark: SparkSession, base_dir: str, spec: PanelSpec = FLOW_SPEC)
 
 def combined_panel(spark: SparkSession, base_dir: str, spec: PanelSpec = COMBINED_SPEC) -> Panel:
     t = Tables(spark, base_dir)
-    merged = merged_observations(t.temp_obs(), t.flow_obs(), spec)
-    # Exclusions are already applied to each input; the merge needs no further filter.
-    return prepare(merged, PanelSpec(spec.name, drop=spec.drop, exclude=(), qa=spec.qa, aggs=spec.aggs,
-                                     suffix=spec.suffix, keys=spec.keys))
+    return prepare_merged(t.temp_obs(), t.flow_obs(), spec)
 
 
 def plain_model_panel(spark: SparkSession, base_dir: str) -> Panel:
@@ -87,11 +92,13 @@ def plain_model_panel(spark: SparkSession, base_dir: str) -> Panel:
 
 def unchecked_observation_panel(spark: SparkSession, base_dir: str) -> Panel:
     """Temperature (as ``temp_c``) and discharge merged, with no rule and no exclusion."""
+    return prepare_merged(*_unchecked_observations(spark, base_dir), PanelSpec("observations", drop=(), exclude=()))
+
+
+def _unchecked_observations(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, base_dir)
-    temp = t.temp_obs().select("seg_id_nat", "date", F.col("mean_temp_c").alias("temp_c"))
-    flow = t.flow_obs().select("seg_id_nat", "date", "discharge_cms")
-    spec = PanelSpec("observations", drop=(), exclude=())
-    return prepare(merge_outer([temp, flow]), spec)
+    return (t.temp_obs().select("seg_id_nat", "date", F.col("mean_temp_c").alias("temp_c")),
+            t.flow_obs().select("seg_id_nat", "date", "discharge_cms"))
 
 
 def _grid(spark, base_dir, panel: Panel) -> DataFrame:
@@ -216,16 +223,8 @@ def panel_grid_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grid_fill_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of dense model-grid cells holding a value, per subset and variable."""
-    grid = model_panel_build(spark, base_dir)
-    values = list(MODEL_VARIABLES) + ["seg_width_mean"]
-    share = fill_share(grid, values)
-    names = subset_names(Tables(spark, base_dir).subset_members())
-    empty = names.join(grid.select("subset").distinct(), "subset", "left_anti").select(
-        "subset", F.explode(F.array(*[F.lit(v) for v in values])).alias("variable"),
-        F.lit(0).cast("bigint").alias("n_cells"), F.lit(0).cast("bigint").alias("n_present"),
-        F.lit(None).cast("double").alias("share"),
-    )
-    return share.unionByName(empty)
+    panel = cut_lineage(model_panel(spark, base_dir).clean)
+    return fill_share(panel, Tables(spark, base_dir).subset_members(), [*MODEL_VARIABLES, "seg_width_mean"])
 
 
 def qa_mask_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,23 +234,23 @@ def qa_mask_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return mask_counts(clean, MODEL_SPEC.qa)
 
 
-def panel_csv_export_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned full model table that the CSV export writes."""
-    return model_panel(spark, base_dir).clean
+def _full_model_grid(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The stored sparse model panel, its dense grid over the full network, and their variables."""
+    panel = cut_lineage(model_panel(spark, base_dir).clean)
+    grid = densify(panel, Tables(spark, base_dir).subset_members().limit(0)).drop("subset")
+    return panel, grid, [c for c in panel.columns if c not in ("seg_id_nat", "date")]
 
 
 def model_segment_major_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense full model grid packed per segment into yearly (365-day) chunks of date-ordered arrays."""
-    grid = model_panel_build(spark, base_dir).where(F.col("subset") == "full").drop("subset")
-    values = [c for c in grid.columns if c not in ("seg_id_nat", "date")]
-    return pack_arrays(grid, "seg_id_nat", "date", 365, values, inner_name="dates")
+    panel, grid, values = _full_model_grid(spark, base_dir)
+    return pack_arrays(grid, "seg_id_nat", "date", 365, values, inner_name="dates", axis=panel)
 
 
 def model_date_major_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense full model grid packed per day into chunks of 1,000 segment-ordered values."""
-    grid = model_panel_build(spark, base_dir).where(F.col("subset") == "full").drop("subset")
-    values = [c for c in grid.columns if c not in ("seg_id_nat", "date")]
-    return pack_arrays(grid, "date", "seg_id_nat", 1000, values, inner_name="seg_ids")
+    panel, grid, values = _full_model_grid(spark, base_dir)
+    return pack_arrays(grid, "date", "seg_id_nat", 1000, values, inner_name="seg_ids", axis=panel)
 
 
 def model_panel_chunked_by_subset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -392,7 +391,11 @@ def global_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_observation_grids_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write the unchecked observation grids segment-major (yearly array chunks per segment and
-    subset), plus temperature-only and discharge-only full grids, and the quarantine."""
+    subset), plus temperature-only and discharge-only full grids, and the quarantine.
+
+    The single-variable grids hold every key that is unique in their own table, whatever the other
+    table has on it, and rows without a value too.
+    """
     panel = unchecked_observation_panel(spark, base_dir)
     members = Tables(spark, base_dir).subset_members()
     base = f"{out_dir.rstrip('/')}/{panel.spec.name}"
@@ -405,9 +408,9 @@ def run_observation_grids_job(spark: SparkSession, base_dir: str, out_dir: str)
     pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, ["temp_c", "discharge_cms"], inner_name="dates",
                 per=["subset"]) \
         .write.mode("overwrite").partitionBy("subset").parquet(paths["grid"])
-    for var in ("temp_c", "discharge_cms"):
-        only = stored.where(F.col(var).isNotNull()).select("seg_id_nat", "date", var)
+    for var, rows in zip(("temp_c", "discharge_cms"), _unchecked_observations(spark, base_dir)):
+        only = cut_lineage(split_quarantine(rows)[0])
         full = densify(only, members.limit(0)).drop("subset")
         paths[var] = f"{base}_{var}_full_grid"
-        pack_arrays(full, "seg_id_nat", "date", 365, [var], inner_name="dates").write.mode("overwrite").parquet(paths[var])
+        pack_arrays(full, "seg_id_nat", "date", 365, [var], inner_name="dates", axis=only).write.mode("overwrite").parquet(paths[var])
     return paths

@@ -13,6 +13,7 @@ Pieces repeat a lot, so each Python worker remembers the ids of up to ``REMEMBER
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -27,6 +28,8 @@ from rivergrid.llm.workers import send_package
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same splits for texts of ASCII characters only, which the standard module finds much faster.
+ASCII_PATTERN = re.compile(PATTERN.replace(r"[^\s\p{L}\p{N}]", r"[^\sA-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]"), re.ASCII)
 
 REMEMBERED = 800_000
 #: Bytes up to which pieces are merged side by side.
@@ -182,6 +185,7 @@ class Encoder:
 
     def __init__(self, rank_file: bytes, pattern: str = PATTERN):
         self.merger, self.pattern = Merger(rank_file), regex.compile(pattern)
+        self.ascii_pattern = ASCII_PATTERN if pattern == PATTERN else self.pattern
         self._forget()
 
     def _forget(self) -> None:
@@ -189,10 +193,11 @@ class Encoder:
         self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _pieces(self, text: str) -> Iterator[list[str]]:
+        pattern = self.ascii_pattern if text.isascii() else self.pattern
         if len(text) <= CHUNK:
-            yield self.pattern.findall(text)
+            yield pattern.findall(text)
         else:
-            found = self.pattern.finditer(text)
+            found = pattern.finditer(text)
             while part := [m[0] for m in islice(found, CHUNK)]:
                 yield part
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rivergrid.plans import distances, exports, ingest, network, observations, panels, sketches
+from rivergrid.plans import distances, exports, ingest, network, observations, panels, signals, sketches
 
 QUERIES = {
     # ingest
@@ -72,6 +72,12 @@ QUERIES = {
     "observed_gap_runs": observations.observed_gap_runs,
     "delivery_copy_report": observations.delivery_copy_report,
     "panel_csv_export": exports.panel_csv_export,
+    # signals
+    "annual_temperature_signal": signals.annual_temperature_signal,
+    "warmest_week_by_year": signals.warmest_week_by_year,
+    "upstream_daily_rain": signals.upstream_daily_rain,
+    "gauge_to_gauge_flow": signals.gauge_to_gauge_flow,
+    "recovered_observation_segments": signals.recovered_observation_segments,
     # sketches
     "approx_sites_per_segment": sketches.approx_sites_per_segment,
     "approx_dimension_sizes": sketches.approx_dimension_sizes,

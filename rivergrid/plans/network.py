@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivergrid.operators.network import cycle_members, downstream_paths, links
+from rivergrid.operators.drainage import cycles, doubled_links, greatest_depth, sum_upstream, tree_nodes
+from rivergrid.operators.network import downstream_paths, links
+from rivergrid.session import cut_lineage
 from rivergrid.sources.tables import Tables
 
 INF = float("inf")
@@ -19,8 +21,7 @@ def _reaches(spark, base_dir) -> DataFrame:
 def reach_topology_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segments on drainage cycles, draining into unknown ids, or being outlets."""
     r = _reaches(spark, base_dir)
-    paths = downstream_paths(r)
-    cyc = cycle_members(r, paths).withColumn("__cyc", F.lit(True))
+    cyc = cycles(r).select("seg_id_nat", F.lit(True).alias("__cyc"))
     known = r.select(F.col("seg_id_nat").alias("to_seg_id"), F.lit(True).alias("__known"))
     j = r.select("seg_id_nat", "to_seg_id").join(cyc, "seg_id_nat", "left").join(known, "to_seg_id", "left")
     finding = (
@@ -55,15 +56,13 @@ def upstream_closure(spark: SparkSession, base_dir: str) -> DataFrame:
 def upstream_network_length(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per segment: number of upstream segments and channel length of itself plus all of them."""
     r = _reaches(spark, base_dir)
-    paths = downstream_paths(r)
-    lengths = r.select(F.col("seg_id_nat").alias("src"), F.col("seg_length_m").alias("__len"))
-    up = paths.where(F.col("src") != F.col("node")).join(lengths, "src").groupBy(
-        F.col("node").alias("seg_id_nat")).agg(
-        F.count(F.lit(1)).alias("n_upstream"), F.sum("__len").alias("__up_len"))
-    out = r.select("seg_id_nat", "seg_length_m").join(up, "seg_id_nat", "left")
-    return out.select(
-        "seg_id_nat", F.coalesce("n_upstream", F.lit(0)).cast("bigint").alias("n_upstream"),
-        (F.col("seg_length_m") + F.coalesce("__up_len", F.lit(0.0))).alias("upstream_length_m"))
+    looped = cut_lineage(cycles(r))
+    rows = r.join(tree_nodes(r, looped), "seg_id_nat")
+    own = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("seg_length_m").alias("length"))
+    total = sum_upstream(own, ["n", "length"], doubled_links(r, looped))
+    return rows.join(total, "node").select(
+        "seg_id_nat", (F.col("n") - 1).alias("n_upstream"),
+        F.when(F.col("seg_length_m").isNotNull(), F.col("length")).alias("upstream_length_m"))
 
 
 def hops_to_outlet(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,19 +85,14 @@ def topological_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routing order: level 0 for headwaters, else 1 + the greatest level draining in; NULL on
     or below a cycle."""
     r = _reaches(spark, base_dir)
-    paths = downstream_paths(r)
-    cyc = cycle_members(r, paths)
-    tainted = paths.join(cyc.withColumnRenamed("seg_id_nat", "src"), "src", "left_semi").select(
-        F.col("node").alias("seg_id_nat")).distinct()
-    depth = paths.where(F.col("src") != F.col("node")).groupBy(F.col("node").alias("seg_id_nat")).agg(
-        F.max("hops").alias("__d"))
-    direct = r.where(F.col("to_seg_id").isNotNull()).groupBy(F.col("to_seg_id").alias("seg_id_nat")).agg(
-        F.count(F.lit(1)).alias("__k"))
-    out = r.select("seg_id_nat").join(depth, "seg_id_nat", "left").join(direct, "seg_id_nat", "left") \
-        .join(tainted.withColumn("__t", F.lit(True)), "seg_id_nat", "left")
-    level = F.when(F.col("__t").isNotNull(), F.lit(None)).otherwise(F.coalesce("__d", F.lit(0)))
-    return out.select("seg_id_nat", level.cast("int").alias("level"),
-                      F.coalesce("__k", F.lit(0)).cast("int").alias("n_direct_upstream"))
+    looped = cut_lineage(cycles(r))
+    depth = greatest_depth(tree_nodes(r, looped).select("node").distinct(), doubled_links(r, looped))
+    direct = r.groupBy(F.col("to_seg_id").alias("seg_id_nat")).agg(F.count(F.lit(1)).alias("k"))
+    return (
+        r.select("seg_id_nat").join(depth.withColumnRenamed("node", "seg_id_nat"), "seg_id_nat", "left")
+        .join(looped, "seg_id_nat", "left").join(direct, "seg_id_nat", "left")
+        .select("seg_id_nat", F.when(F.col("node").isNull(), F.col("depth")).cast("int").alias("level"),
+                F.coalesce("k", F.lit(0)).cast("int").alias("n_direct_upstream")))
 
 
 def matrix_vs_topology_check(spark: SparkSession, base_dir: str) -> DataFrame:

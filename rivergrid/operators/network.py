@@ -52,10 +52,3 @@ def downstream_paths(reaches: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.col("a.hops") + F.col("b.hops")).alias("hops"), (F.col("a.dist") + F.col("b.dist")).alias("dist")))
         step *= 2
     return paths
-
-
-def cycle_members(reaches: DataFrame, paths: DataFrame) -> DataFrame:
-    """Segments whose path returns to themselves: the next segment's path contains them."""
-    lk = links(reaches)
-    return lk.join(paths, (lk.nxt == paths.src) & (lk.src == paths.node), "left_semi").select(
-        F.col("src").alias("seg_id_nat"))

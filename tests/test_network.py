@@ -1,6 +1,7 @@
 """Downstream paths by pointer doubling against a brute-force walk, cycles and dangling links included."""
 
-from rivergrid.operators.network import cycle_members, downstream_paths
+from rivergrid.operators.drainage import cycles
+from rivergrid.operators.network import downstream_paths
 
 # A made-up network: a tree draining to 1, a 3-cycle (20 -> 21 -> 22 -> 20) with a tributary,
 # a segment draining into an unknown id, and a segment without length.
@@ -30,4 +31,4 @@ def test_paths_match_brute_force(spark):
         [(k, v, LENGTH[k]) for k, v in LINKS.items()], "seg_id_nat bigint, to_seg_id bigint, seg_length_m double")
     got = {(r.src, r.node): (r.hops, r.dist) for r in downstream_paths(reaches).collect()}
     assert got == brute_paths()
-    assert sorted(r.seg_id_nat for r in cycle_members(reaches, downstream_paths(reaches)).collect()) == [20, 21, 22]
+    assert sorted(tuple(r) for r in cycles(reaches).collect()) == [(20, 20), (21, 20), (22, 20)]

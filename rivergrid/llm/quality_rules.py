@@ -3,8 +3,8 @@
 Every text is measured on its own (words, symbols, capitals, repeated lines and phrases). Instead
 of one fixed cutoff for everything, each measure's limit is taken from the texts of the same
 language and source: a quantile sketch per group gives its quartiles, and texts far outside them
-are rejected. Sketches merge, so groups too small to judge by themselves use the merged sketch of
-their language, or of the whole corpus.
+are rejected. Few texts say little about their group, so its quartiles are averaged with those of
+its language, and these with those of the whole corpus, by weights that grow with the texts.
 
 Null and empty texts have no words and fail the base rules. Null languages and sources form groups
 of their own. Repeated rows are measured and judged one by one; other columns pass through.
@@ -34,8 +34,8 @@ MEASURES = {
 }
 #: Quartile distances above the upper quartile from which a value is far out.
 FENCE = 4.0
-#: Texts a group needs to be judged by its own quartiles.
-MIN_GROUP = 200
+#: Texts with which a group's own quartiles weigh as much as those of the wider group around it.
+EVEN_WEIGHT = 2
 SKETCH_K = 400
 
 
@@ -109,19 +109,29 @@ def _with_shares(df: DataFrame) -> DataFrame:
     })
 
 
-def _limits(sketches: DataFrame) -> dict[str, Column]:
-    out = {}
-    for name, least in MEASURES.items():
-        quartile = lambda p, s=f"s_{name}": F.kll_sketch_get_quantile_double(s, F.lit(p))
-        out[f"limit_{name}"] = quartile(0.75) + F.greatest(FENCE * (quartile(0.75) - quartile(0.25)), F.lit(least))
-    return out
+def _quartiles(sketches: DataFrame, level: str) -> DataFrame:
+    """``sketches`` with its keys and n under the level's name, and lower and upper quartile per measure."""
+    quartile = lambda m, p: F.kll_sketch_get_quantile_double(f"s_{m}", F.lit(p))
+    keys = [c for c in ("lang", "source") if c in sketches.columns]
+    return sketches.where(F.col("n") > 0).select(
+        *[F.col(c).alias(f"{level}_{c}") for c in keys],
+        F.struct("n", *[quartile(m, p).alias(f"{q}_{m}") for m in MEASURES for q, p in (("low", 0.25), ("high", 0.75))]).alias(level))
+
+
+def _blended(quartile: str) -> Column:
+    """A group's quartile, drawn towards its language's, and that towards the whole corpus's."""
+    value = F.col(f"all.{quartile}")
+    for level in ("language", "own"):
+        n = F.col(f"{level}.n")
+        value = F.coalesce(value + (F.col(f"{level}.{quartile}") - value) * n / (n + EVEN_WEIGHT), value)
+    return value
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """One row per (lang, source) with the highest accepted value of every measure.
 
-    Texts that fail the base rules don't shape the limits. A group with fewer than ``MIN_GROUP``
-    texts takes the limits of its language, and a language that small those of all texts.
+    Texts that fail the base rules don't shape the limits. All others do at every size of their
+    group: with n texts, its own quartiles have a weight of n / (n + ``EVEN_WEIGHT``).
     """
     sketches = staged(
         measured.groupBy("lang", "source").agg(
@@ -130,27 +140,19 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
               for m in MEASURES]),
         "quality-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(f"s_{m}", F.lit(SKETCH_K)).alias(f"s_{m}") for m in MEASURES]]
-    levels = {
-        "own": sketches.where(F.col("n") > 0),
-        "language": sketches.where(F.col("n") > 0).groupBy("lang").agg(*merged),
-        "all": sketches.where(F.col("n") > 0).agg(*merged).where(F.col("n") > 0),
-    }
-    limits = {}
-    for level, df in levels.items():
-        keys = [c for c in ("lang", "source") if c in df.columns]
-        limits[level] = df.select(*[F.col(c).alias(f"{level}_{c}") for c in keys],
-                                  F.struct("n", *[v.alias(k) for k, v in _limits(df).items()]).alias(level))
-    groups = sketches.select("lang", "source")
+    filled = sketches.where(F.col("n") > 0)
+    own, language, whole = (_quartiles(df, level) for level, df in (
+        ("own", filled), ("language", filled.groupBy("lang").agg(*merged)), ("all", filled.agg(*merged))))
     joined = (
-        groups
-        .join(limits["own"], F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
-        .join(limits["language"], F.col("lang").eqNullSafe(F.col("language_lang")), "left")
-        .join(limits["all"], F.lit(True), "left")
+        sketches.select("lang", "source")
+        .join(own, F.col("lang").eqNullSafe(F.col("own_lang")) & F.col("source").eqNullSafe(F.col("own_source")), "left")
+        .join(language, F.col("lang").eqNullSafe(F.col("language_lang")), "left")
+        .join(whole, F.lit(True), "left")
     )
-    best = F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(F.col("language.n") >= MIN_GROUP, F.col("language")).otherwise(F.col("all"))
-    return joined.select("lang", "source", best.alias("limits")).select(
+    limit = lambda low, high, least: high + F.greatest(FENCE * (high - low), F.lit(least))
+    return joined.select(
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"),
-        *[F.col(f"limits.limit_{m}") for m in MEASURES])
+        *[limit(_blended(f"low_{m}"), _blended(f"high_{m}"), least).alias(f"limit_{m}") for m, least in MEASURES.items()])
 
 
 def judge_quality(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -40,6 +40,8 @@ DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0
 #: Names: words, capitals and numbers, joined by signs or capital letters.
 PART = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*[0-9]*|[A-Z]+[0-9]*|[0-9]+)"
 NAME = re.compile(rf"[-+/_=]*{PART}(?:[-+/_=]+{PART})*[-+/_=]*")
+#: The words of a name, and runs of capitals.
+WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
 @lru_cache(maxsize=2)
@@ -48,10 +50,21 @@ def _vocabulary(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def is_name(string: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether a string has the form of a name and its letters make words, which need few tokens.
+
+    Words are looked up in lower case and after a space, as the vocabulary knows them best.
+    """
+    if not NAME.fullmatch(string):
+        return False
+    words = WORD.findall(string)
+    return sum(map(len, words)) >= MIN_PER_TOKEN * len(vocabulary.encode_ordinary("".join(f" {w.lower()}" for w in words)))
+
+
 def looks_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
     """Whether a long string has few characters per token and isn't a digest or a name."""
-    return (not DIGEST.fullmatch(string) and not NAME.fullmatch(string)
-            and len(string) < MIN_PER_TOKEN * len(vocabulary.encode_ordinary(string)))
+    return (len(string) < MIN_PER_TOKEN * len(vocabulary.encode_ordinary(string))
+            and not DIGEST.fullmatch(string) and not is_name(string, vocabulary))
 
 
 def find_secrets(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, int, int]]:

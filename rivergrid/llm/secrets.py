@@ -4,7 +4,8 @@ Three patterns find credentials by their form: values assigned to names like ``p
 keys, and long hexadecimal strings. A fourth test finds random strings of any form: a tokenizer's
 vocabulary holds what people often write, so ordinary words need few tokens and random characters
 many. Long strings with few characters per token are reported, unless they are what public texts
-are full of: digests, UUIDs and names made of words and numbers.
+are full of: digests, UUIDs and names made of words and numbers. Words joined to a key, as in a path,
+would hide it, so the parts of long strings are tested as well.
 """
 
 from __future__ import annotations
@@ -31,12 +32,18 @@ ASSIGN_LEAST, ACCESS_LEAST = 8, 16
 #: What a match of ASSIGN must hold, in lower case: a quick look spares most texts the slow pattern.
 NAMES = ("passw", "secret", "token", "key")
 
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST = 20
+LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 #: Characters per token below which a long string counts as random.
 MIN_PER_TOKEN = 2.0
 #: Hexadecimal digests by their lengths (32: MD5, 40: SHA-1, 56 to 128: SHA-2), and UUIDs.
+UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
 DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                    r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+                    rf"|{UUID})")
+#: What signs part in a long string; a UUID is one part.
+PIECE = re.compile(rf"(?<![A-Za-z0-9+]){UUID}(?![A-Za-z0-9+])|[A-Za-z0-9+]+")
+#: Characters from which a part that looks like a name is taken for one inside a key.
+TELLING = 5
 #: Names: words, capitals and numbers, joined by signs or capital letters.
 PART = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*[0-9]*|[A-Z]+[0-9]*|[0-9]+)"
 NAME = re.compile(rf"[-+/_=]*{PART}(?:[-+/_=]+{PART})*[-+/_=]*")
@@ -67,10 +74,31 @@ def looks_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
             and not DIGEST.fullmatch(string) and not is_name(string, vocabulary))
 
 
+def random_parts(string: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Where a long string looks random: all of it, or else in parts that are neither names nor digests.
+
+    Keys may hold signs themselves, so neighbouring parts are tested together before each alone.
+    """
+    if looks_random(string, vocabulary):
+        return [(0, len(string))]
+    series: list[list[tuple[int, int]]] = [[]]
+    for m in PIECE.finditer(string):
+        if not DIGEST.fullmatch(m[0]) and not is_name(m[0], vocabulary):
+            series[-1].append(m.span())
+        elif len(m[0]) >= TELLING:
+            series.append([])
+    random = lambda a, b: b - a >= LEAST and looks_random(string[a:b], vocabulary)
+    found = []
+    for parts in filter(None, series):
+        whole = parts[0][0], parts[-1][1]
+        found += [whole] if random(*whole) else [p for p in parts if random(*p)]
+    return found
+
+
 def find_secrets(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, int, int]]:
     """Spans (start, kind as a place in KINDS, end) in code points, ordered.
 
-    Random strings are those that no pattern has found already.
+    Random strings are sought in what the patterns leave of the text.
     """
     spans = []
     lower = text.lower()
@@ -78,12 +106,13 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[int, in
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= ASSIGN_LEAST]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_LEAST]
-    strings = list(LONG.finditer(text))
-    if strings:
+    if LONG.search(text):
         spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        known = list(spans)
-        spans += [(m.start(), 3, m.end()) for m in strings
-                  if not any(a < m.end() and m.start() < b for a, _, b in known) and looks_random(m[0], vocabulary)]
+        at = 0
+        for start, _, end in [*sorted(spans), (len(text), 0, len(text))]:
+            for m in LONG.finditer(text, at, max(at, start)):
+                spans += [(m.start() + a, 3, m.start() + b) for a, b in random_parts(m[0], vocabulary)]
+            at = max(at, end)
     return sorted(spans)
 
 

@@ -23,21 +23,53 @@ class Notice:
     text: str
 
 
-#: Sentences that state a license, by SPDX identifier.
-NOTICES = (
+def _gnu(name: str, version: str) -> str:
+    return f"the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License, or"
+
+
+#: Sentences that state a license, by SPDX identifier. Of longer notices they are the part that tells
+#: the license and its version apart from others: a word changed there takes over a fifth of the shingles.
+SENTENCES = (
     Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Notice("MIT", "Released under the MIT License"),
     Notice("MIT", "Licensed under the MIT License"),
     Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                  "provided that the above copyright notice and this permission notice appear in all copies"),
+    Notice("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+                   "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
     Notice("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     Notice("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     Notice("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
+    Notice("GPL-3.0", _gnu("General Public License", "3")),
+    Notice("GPL-2.0", _gnu("General Public License", "2")),
+    Notice("LGPL-3.0", _gnu("Lesser General Public License", "3")),
+    Notice("LGPL-2.1", _gnu("Lesser General Public License", "2.1")),
+    Notice("AGPL-3.0", _gnu("Affero General Public License", "3")),
+    Notice("GPL-3.0", "the terms of the GNU General Public License version 3 as published by the Free Software Foundation"),
+    Notice("GPL-2.0", "the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
     Notice("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Notice("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    Notice("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    Notice("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    Notice("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    Notice("Unlicense", "This is free and unencumbered software released into the public domain"),
+    Notice("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )
+CREATIVE_COMMONS = {
+    "CC-BY-4.0": "Attribution", "CC-BY-SA-4.0": "Attribution-ShareAlike", "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives", "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+}
+NOTICES = (
+    *SENTENCES,
+    *[Notice(i, f"SPDX-License-Identifier: {i}")
+      for i in (*dict.fromkeys(n.license for n in SENTENCES if not n.license.startswith("LicenseRef")), *CREATIVE_COMMONS, "CC0-1.0")],
+    *[Notice(i, f"Licensed under {i[:-4].replace('-', ' ', 1)} 4.0") for i in CREATIVE_COMMONS],
+    *[Notice(i, f"licensed under a Creative Commons {name} 4.0 International License") for i, name in CREATIVE_COMMONS.items()],
+    *[Notice(i, f"licensed under the Creative Commons {name} 4.0 International License") for i, name in CREATIVE_COMMONS.items()],
+    Notice("CC0-1.0", "CC0 1.0 Universal"),
+)
+#: Words in a shingle; a shorter notice is one shingle of its own length.
 SHINGLE = 5
 CONTAINED = 0.8
 #: A window of 1.5 times a notice's shingles, moved by half of them, holds every notice whole. Then it
@@ -46,15 +78,18 @@ CONTAINED = 0.8
 BANDS = 16
 
 
-def _with_shingles(df: DataFrame, text: str) -> DataFrame:
-    """``df`` with ``shingles``, the hashes of the runs of SHINGLE words of its text in order."""
+def _words(text: str) -> Column:
+    """Hashes of a text's words in order."""
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    df = df.withColumn("word_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-    hashes = shingles = F.col("word_hashes")
-    for i in range(1, SHINGLE):
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _shingles(hashes: Column, size: int) -> Column:
+    """Hashes of the runs of ``size`` words in order."""
+    shingles = hashes
+    for i in range(1, size):
         shingles = F.zip_with(shingles, F.slice(hashes, F.lit(i + 1), F.size(hashes)), lambda a, b: F.xxhash64(a, b))
-    whole = F.greatest(F.size(hashes) - (SHINGLE - 1), F.lit(0))
-    return df.withColumn("shingles", F.slice(shingles, F.lit(1), whole)).drop("word_hashes")
+    return F.slice(shingles, F.lit(1), F.greatest(F.size(hashes) - (size - 1), F.lit(0)))
 
 
 def _least(shingles: Column, band: int) -> Column:
@@ -77,30 +112,38 @@ def find_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Dat
     """
     spark = docs.sparkSession
     rows = spark.createDataFrame([(n.license, n.text) for n in notices], "license string, sentence string")
+    rows = rows.withColumn("words", _words(F.col("sentence"))).where(F.size("words") > 0)
+    by_size = F.array(*[_shingles(F.col("words"), size) for size in range(1, SHINGLE + 1)])
     known = (
-        _with_shingles(rows, "sentence").select("license", F.array_distinct("shingles").alias("wanted")).where(F.size("wanted") > 0)
+        rows.withColumn("size", F.least(F.size("words"), F.lit(SHINGLE)))
+        .select("license", "size", F.array_distinct(F.get(by_size, F.col("size") - 1)).alias("wanted"))
         .withColumns({"length": F.size("wanted"), "marks": _bands(F.col("wanted"))}))
     # A handful of rows, as many as there are notices.
-    held = known.select("wanted", "length").collect()
-    lengths = sorted({r.length for r in held})
-    every = F.array(*[F.lit(h) for h in sorted({h for r in held for h in r.wanted})])
+    wanted: dict[tuple[int, int], set[int]] = {}
+    for r in known.select("size", "length", "wanted").collect():
+        wanted.setdefault((r["size"], r["length"]), set()).update(r.wanted)
+    sizes = sorted({size for size, _ in wanted})
 
-    texts = _with_shingles(docs.select("doc_id", "text"), "text").select("doc_id", "shingles")
+    texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    texts = texts.select("doc_id", *[_shingles(F.col("words"), size).alias(f"shingles_{size}") for size in sizes])
     step = F.greatest(F.floor(F.col("length") / 2), F.lit(1)).cast("int")
-    # Texts without a wanted shingle have no lengths to explode. As a filter, the test would be run
-    # ahead of the shingles and compute them twice.
-    sought = F.when(F.arrays_overlap("shingles", every), F.array(*[F.lit(n) for n in lengths]))
+    # Texts without a wanted shingle have nothing to explode. As a filter, the test would be run ahead
+    # of the shingles and compute them twice.
+    sought = [
+        F.when(F.arrays_overlap(f"shingles_{size}", held), F.struct(
+            F.lit(size).alias("size"), F.lit(length).alias("length"), F.col(f"shingles_{size}").alias("shingles"), held.alias("held")))
+        for (size, length), hashes in sorted(wanted.items()) for held in [F.array(*[F.lit(h) for h in sorted(hashes)])]]
     windows = (
-        texts.withColumn("length", F.explode(sought))
+        texts.select("doc_id", F.explode(F.array_compact(F.array(*sought))).alias("sought")).select("doc_id", "sought.*")
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.size("shingles"), F.lit(1)), step)))
         .withColumn("window", F.slice("shingles", F.col("start"), F.col("length") + step))
-        .where(F.arrays_overlap("window", every)))
-    bands = windows.select("doc_id", "length", "start", "window", F.posexplode(_bands(F.col("window"))).alias("band", "mark"))
-    marks = known.select("license", "wanted", "length", F.posexplode("marks").alias("band", "mark"))
-    candidates = bands.join(F.broadcast(marks), ["length", "band", "mark"])
+        .where(F.arrays_overlap("window", "held")))
+    bands = windows.select("doc_id", "size", "length", "start", "window", F.posexplode(_bands(F.col("window"))).alias("band", "mark"))
+    marks = known.select("license", "size", "wanted", "length", F.posexplode("marks").alias("band", "mark"))
+    candidates = bands.join(F.broadcast(marks), ["size", "length", "band", "mark"])
     share = F.size(F.array_intersect("wanted", "window")) / F.size("wanted")
     found = candidates.withColumn("share", share).where(F.col("share") >= CONTAINED)
     # Notices may differ in one word only, such as a version: the one that fits a place best counts.
-    places = found.groupBy("doc_id", "length", "start").agg(F.max(F.struct("share", "license")).alias("best"))
+    places = found.groupBy("doc_id", "size", "length", "start").agg(F.max(F.struct("share", "license")).alias("best"))
     return places.groupBy("doc_id", F.col("best.license").alias("license")).agg(
         F.max("best.share").alias("containment"), F.count(F.lit(1)).alias("n_places"))

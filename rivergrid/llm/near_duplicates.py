@@ -90,6 +90,25 @@ def _id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2))
 
 
+def _numbered(docs: DataFrame, *more: Column) -> DataFrame:
+    """(id, digest) of every row of ``docs``, and the columns ``more``."""
+    return docs.select(_id().alias("id"), F.md5(F.coalesce("text", F.lit(""))).alias("digest"), *more)
+
+
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    """(id, first) of the ids that stand for several texts, with the smallest digest of these."""
+    ids = _numbered(docs).groupBy("id").agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
+    return staged(ids.where("first < last").select("id", "first"), "repeated-ids")
+
+
+def _told_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` (id, digest, ...) with an id for one text only: the first text of a repeated id keeps
+    it, and the others get a number of at least 2^62 made of their digest."""
+    other = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("digest"), 2)
+    return (rows.join(repeated, "id", "left")
+            .withColumn("id", F.when(F.col("digest") != F.col("first"), other).otherwise(F.col("id"))).drop("first"))
+
+
 def _both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """``pairs`` (a, b) with the column of either node as ``a_`` and ``b_``."""
     for side in ("a", "b"):
@@ -155,13 +174,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty, and texts without words are only alike if they are equal. Documents
     with a null id take part under a number of at least 2^62 made of their text, which is the class_id
-    where a class has no other. Rows that share an id count as one document.
+    where a class has no other. So do all but one of the different texts that share an id.
     """
+    return _classes(docs, _repeated_ids(docs))
+
+
+def _classes(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     send_package(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = docs.select(_id().alias("node"), "text")
-    rows = staged(docs.select("doc_id", _id().alias("id"), F.md5("text").alias("digest"), signature("text").alias("s"))
+    texts = _told_apart(_numbered(docs, F.col("text")), repeated).select(F.col("id").alias("node"), "text")
+    rows = staged(_numbered(docs, F.col("doc_id"), signature("text").alias("s"))
                   .select("doc_id", "id", "digest", "s.buckets", "s.sketch"), "signatures")
+    rows = _told_apart(rows, repeated)
     nodes = staged(rows.groupBy("digest").agg(F.min_by(F.struct("buckets", "sketch"), "id").alias("s"), F.min("id").alias("node"))
                    .select("digest", "node", "s.buckets", "s.sketch"), "distinct-texts")
     places = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -191,6 +215,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every class of near duplicates, the one of the smallest doc_id."""
-    keyed = docs.select(_id().alias("near_id"), F.struct(*docs.columns).alias("doc"))
-    kept = near_duplicate_classes(docs).select(F.col("class_id").alias("near_id")).distinct()
-    return keyed.join(kept, "near_id", "left_semi").dropDuplicates(["near_id"]).select("doc.*")
+    repeated = _repeated_ids(docs)
+    keyed = _told_apart(_numbered(docs, F.struct(*docs.columns).alias("doc")), repeated)
+    kept = _classes(docs, repeated).select(F.col("class_id").alias("id")).distinct()
+    return keyed.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("doc.*")

@@ -86,6 +86,16 @@ def test_null_and_repeated_ids(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [4, 7]
 
 
+def test_different_texts_of_one_id_all_count(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [(7, "alone"), (7, "another"), (7, "alone"), (7, long), (8, long + " more"), (9, "another one")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts], DOCS)
+    kept = [r.text for r in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and {"alone", "another", "another one"} < set(kept)
+    classes = near_duplicate_classes(docs).collect()
+    assert len(classes) == 6 and len({r.class_id for r in classes}) == 4
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = mix(np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     r = np.random.default_rng(3)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivergrid.llm.byte_bpe import tokenize
 from rivergrid.llm.chat import render_conversations
+from rivergrid.llm.language_id import fit_languages, identify_languages
 from rivergrid.llm.licenses import find_licenses
 from rivergrid.llm.mixing import mix_sources
 from rivergrid.llm.near_duplicates import near_duplicate_classes
@@ -20,6 +21,7 @@ from rivergrid.llm.quality_model import fit_discriminant, text_statistics
 from rivergrid.llm.quality_rules import judge_quality
 from rivergrid.llm.secrets import KINDS, scan_secrets
 from rivergrid.llm.staging import staged
+from rivergrid.llm.token_alignment import align_tokens, with_link_support
 from rivergrid.llm.url_reputation import judge_urls
 from rivergrid.llm.vector_search import nearest_by_inner_product, scaled
 
@@ -114,3 +116,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by its host's reputation."""
     judged = judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_share", "lower_bound")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary lie on every document, and how
+    well the corpus supports each link, to carry token embeddings over from one to the other."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, rank_file("byte_bpe_50k.json"), rank_file("piece_bpe_32k.model")).drop("text")
+    found = with_link_support(aligned)
+    return found.select(
+        "doc_id", *[F.col(f"alignment.{c}") for c in ("n_a", "n_b", "n_groups", "n_links")], "n_best", "count_sum", "alignment.groups_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside a held-out third."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify_languages(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

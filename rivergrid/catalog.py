@@ -18,6 +18,7 @@ QUERIES = {
     "model_grids_plain": panels.model_grids_plain,
     "obs_temp_flow_grids": panels.obs_temp_flow_grids,
     "model_panel_quarantine": panels.model_panel_quarantine,
+    "combined_panel_quarantine": panels.combined_panel_quarantine,
     "model_key_check": panels.model_key_check,
     "temperature_key_check": panels.temperature_key_check,
     "flow_key_check": panels.flow_key_check,
@@ -42,6 +43,7 @@ QUERIES = {
     # distances
     "distance_matrix_build": distances.distance_matrix_build,
     "distance_bundle_rows": distances.distance_bundle_rows,
+    "distance_matrix_tiles": distances.distance_matrix_tiles,
     "upstream_segment_counts": distances.upstream_segment_counts,
     "matrix_antisymmetry_check": distances.matrix_antisymmetry_check,
     "nearest_downstream_gauge": distances.nearest_downstream_gauge,

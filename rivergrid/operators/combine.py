@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivergrid.functions.columns import nulls_for_nan
@@ -75,6 +75,25 @@ def merge_unique(left: DataFrame, right: DataFrame, keys=KEYS) -> DataFrame:
             .where("__once").drop("__once"))
 
 
+def merge_quarantine(left: DataFrame, right: DataFrame, names=("left", "right"), keys=KEYS) -> DataFrame:
+    """The rows of both inputs whose key :func:`merge_unique` leaves out, each once.
+
+    ``source`` is the input's name, ``reason`` null_key or repeated_key, and ``n_merged_rows`` the
+    number of rows of the full merge that hold the row: as many as the other input has on its key, but
+    at least one. Columns that only one input has are NULL in the other's rows.
+    """
+    both = left.withColumn("source", F.lit(names[0])).unionByName(right.withColumn("source", F.lit(names[1])), allowMissingColumns=True)
+    on_key = Window.partitionBy(*keys)
+    counts = [F.count_if(F.col("source") == n).over(on_key) for n in names]
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    counted = both.withColumns({"__left": counts[0], "__right": counts[1]})
+    other = F.when(F.col("source") == names[0], F.col("__right")).otherwise(F.col("__left"))
+    return counted.where(null_key | (F.greatest("__left", "__right") > 1)).select(
+        "source", *[c for c in both.columns if c != "source"],
+        F.when(null_key, "null_key").otherwise("repeated_key").alias("reason"),
+        F.greatest(other, F.lit(1)).cast("bigint").alias("n_merged_rows"))
+
+
 def merge_natural(left: DataFrame, right: DataFrame) -> DataFrame:
     """Full outer join on every shared column name."""
     shared = tuple(c for c in left.columns if c in right.columns)

@@ -8,10 +8,10 @@ drains into the other. The downstream and upstream views blank the other directi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivergrid.functions.columns import downstream_view, upstream_view
+from rivergrid.functions.columns import downstream_view, upstream_view, whole_id
 from rivergrid.operators.grid import global_index
 from rivergrid.operators.subsets import FULL, member_segments
 
@@ -19,13 +19,14 @@ from rivergrid.operators.subsets import FULL, member_segments
 def matrix_to_pairs(wide: DataFrame, from_col: str = "from") -> DataFrame:
     """A wide matrix (first column names the row, other headers name columns) as pairs.
 
-    Null cells are kept; a header like ``1002.0`` names segment 1002.
+    Null cells are kept; a header like ``1002.0`` names segment 1002, and one with a
+    fraction fails the job, naming it.
     """
     value_cols = [F.col(f"`{c}`") for c in wide.columns if c != from_col]
     long = wide.unpivot([F.col(f"`{from_col}`").alias("__from")], value_cols, "__to", "distance_m")
     return long.select(
-        F.col("__from").cast("double").cast("decimal(38,0)").cast("bigint").alias("from_seg"),
-        F.col("__to").cast("double").cast("decimal(38,0)").cast("bigint").alias("to_seg"),
+        whole_id("__from", "matrix row").alias("from_seg"),
+        whole_id("__to", "matrix column").alias("to_seg"),
         F.col("distance_m").cast("double").alias("distance_m"),
     )
 
@@ -77,6 +78,22 @@ def matrix_cells(pairs: DataFrame, axes: DataFrame) -> DataFrame:
     return cells.select("subset", "row_pos", "col_pos", "from_seg", "to_seg", "downstream", "upstream", "updown")
 
 
+VIEWS = ("downstream", "upstream", "updown")
+
+
+def laid_out(cells: Column, size: Column) -> Column:
+    """An array of ``size`` structs of the three views from (``at``, views) structs in ascending order;
+    places that no cell names are NULL. Takes one step per place."""
+    gap = lambda n: F.array_repeat(F.lit(None).cast("struct<downstream: double, upstream: double, updown: double>"), n.cast("int"))
+    before = lambda i: F.coalesce(F.get(cells, i - 1)["at"], F.lit(-1))
+    filled = F.flatten(F.transform(cells, lambda c, i: F.concat(gap(c["at"] - before(i) - 1), F.array(F.struct(*[c[v].alias(v) for v in VIEWS])))))
+    return F.concat(filled, gap(size - F.size(filled)))
+
+
+def _in_order(at: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct(at.alias("at"), *VIEWS)))
+
+
 def pack_matrix(cells: DataFrame, axes: DataFrame) -> DataFrame:
     """Per subset and row: the row's label and the three matrix rows as arrays in axis order.
 
@@ -84,19 +101,32 @@ def pack_matrix(cells: DataFrame, axes: DataFrame) -> DataFrame:
     """
     size = axes.groupBy("subset").agg(F.count(F.lit(1)).alias("__n"))
     labels = axes.select("subset", F.col("pos").alias("row_pos"), F.col("seg").cast("string").alias("label"))
-    per_row = cells.groupBy("subset", "row_pos").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_pos", F.struct("downstream", "upstream", "updown")))).alias("__m")
-    )
-    j = labels.join(size, "subset").join(per_row, ["subset", "row_pos"], "left")
-    idx = F.sequence(F.lit(0), F.col("__n") - 1)
+    per_row = cells.groupBy("subset", "row_pos").agg(_in_order(F.col("col_pos")).alias("__cells"))
+    rows = labels.join(size, "subset").join(per_row, ["subset", "row_pos"], "left")
+    none = F.array().cast("array<struct<at: int, downstream: double, upstream: double, updown: double>>")
+    rows = rows.withColumn("__cells", F.coalesce("__cells", none))
+    return rows.withColumn("__row", laid_out(F.col("__cells"), F.col("__n"))).select(
+        "subset", "row_pos", "label", *[F.col(f"__row.{v}").alias(v) for v in VIEWS])
 
-    def along(field):
-        return F.transform(idx, lambda i: F.element_at(F.col("__m"), i)[field])
 
-    return j.select("subset", "row_pos", "label",
-                    along("downstream").alias("downstream"),
-                    along("upstream").alias("upstream"),
-                    along("updown").alias("updown"))
+def matrix_tiles(cells: DataFrame, axes: DataFrame, side: int = 50) -> DataFrame:
+    """The matrices cut into square tiles: one row per subset and pair of axis blocks with a cell.
+
+    Position p of an axis lies in block p / ``side``, rounded down. ``from_segs`` and ``to_segs`` list
+    the segments of a tile's rows and columns; the three views list its cells row by row, NULL where the
+    matrix has none. No row grows with the network.
+    """
+    block = lambda pos: F.floor(F.col(pos) / side).cast("int")
+    blocks = axes.groupBy("subset", block("pos").alias("block")).agg(F.sort_array(F.collect_list(F.struct("pos", "seg")))["seg"].alias("segs"))
+    rows = blocks.select("subset", F.col("block").alias("row_block"), F.col("segs").alias("from_segs"))
+    columns = blocks.select("subset", F.col("block").alias("col_block"), F.col("segs").alias("to_segs"))
+    at = F.struct((F.col("row_pos") % side).alias("row"), (F.col("col_pos") % side).alias("col"))
+    tiles = cells.groupBy("subset", block("row_pos").alias("row_block"), block("col_pos").alias("col_block")).agg(_in_order(at).alias("cells"))
+    tiles = tiles.join(rows, ["subset", "row_block"]).join(columns, ["subset", "col_block"])
+    n = F.size("to_segs")
+    placed = F.transform("cells", lambda c: F.struct((c["at"]["row"] * n + c["at"]["col"]).alias("at"), *[c[v].alias(v) for v in VIEWS]))
+    return tiles.withColumn("placed", placed).withColumn("tile", laid_out(F.col("placed"), F.size("from_segs") * n)).select(
+        "subset", "row_block", "col_block", "from_segs", "to_segs", *[F.col(f"tile.{v}").alias(v) for v in VIEWS])
 
 
 def all_axes(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -105,4 +135,4 @@ def all_axes(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 __all__ = ["matrix_to_pairs", "matrix_exclude", "directions", "full_axis", "subset_axes", "matrix_cells",
-           "pack_matrix", "all_axes", "member_segments"]
+           "pack_matrix", "matrix_tiles", "all_axes", "member_segments"]

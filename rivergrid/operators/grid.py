@@ -13,9 +13,12 @@ global window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivergrid.functions.columns import nan_to_null
 from rivergrid.operators.subsets import FULL, member_segments
 from rivergrid.session import cut_lineage
 
@@ -49,9 +52,12 @@ def axis_product(seg_axis: DataFrame, date_axis: DataFrame, seg: str = SEG, date
 
 
 def densify(panel: DataFrame, members: DataFrame, seg: str = SEG, date: str = DATE,
-            segs_per_bucket: int = 512) -> DataFrame:
-    """Dense grid per subset (``full`` plus every named list) of the sparse, key-unique ``panel``."""
-    seg_axis, date_axis = subset_axes(panel, members, seg, date)
+            segs_per_bucket: int = 512, keys: DataFrame | None = None) -> DataFrame:
+    """Dense grid per subset (``full`` plus every named list) of the sparse, key-unique ``panel``.
+
+    ``keys`` may name a table with the same keys that is cheaper to read.
+    """
+    seg_axis, date_axis = subset_axes(panel if keys is None else keys, members, seg, date)
     cells = axis_product(seg_axis, date_axis, seg, date, segs_per_bucket)
     values = [c for c in panel.columns if c not in (seg, date)]
     return cells.join(panel, on=[seg, date], how="left").select("subset", seg, date, *values)
@@ -144,14 +150,53 @@ def flatten_grid(df: DataFrame, outer: list[str], coord: str, values: list[str],
 
     Cells without data keep NULL in every variable.
     """
-    from rivergrid.functions.columns import nan_to_null
-
     coord_name = coord_name or coord
     zipped = F.arrays_zip(F.col(coord).alias(coord_name), *[F.col(v).alias(v) for v in values])
     out = df.select(*outer, F.inline(zipped))
     return out.withColumns({v: nan_to_null(v) for v in values})
 
 
+def flatten_axes(grids: DataFrame, axes: list[str], variables: list[str]) -> DataFrame:
+    """One row per combination of coordinates of grids with any number of axes.
+
+    Every row of ``grids`` is a grid: each of ``axes`` is a column with that axis's coordinates, and each
+    of ``variables`` a struct of ``axes``, the names of the axes it lies on, and ``values``, a plain list in
+    which the last of them runs fastest. Names may come in any order and differ between variables and
+    grids; a variable on fewer axes has the same value along the others, and one on no axis a single
+    value. NaN becomes NULL, and so do the values of a variable that is NULL. A list whose length doesn't
+    fit its axes, or an unknown axis, fails the job. A grid with an empty axis has no rows.
+    """
+    size = {a: F.size(F.coalesce(a, F.array())).cast("long") for a in axes}
+    times = lambda factors: reduce(lambda n, f: n * f, factors, F.lit(1).cast("long"))
+    cells = times(size.values())
+
+    def places(cell: Column) -> dict[str, Column]:
+        """Where a cell lies on each axis; the last axis runs fastest."""
+        found = {}
+        for a in reversed(axes):
+            found[a], cell = cell % size[a], F.floor(cell / size[a])
+        return found
+
+    def coordinates(a: str) -> Column:
+        return F.transform("__cells", lambda cell: F.get(F.col(a), places(cell)[a].cast("int")))
+
+    def values(v: str) -> Column:
+        on, listed = F.col(v)["axes"], F.col(v)["values"]
+        place = {a: F.array_position(on, a) for a in axes}
+        # How far apart neighbours along an axis lie in the list; 0 if the variable doesn't lie on it.
+        step = {a: F.when(place[a] > 0, times(F.when(place[b] > place[a], size[b]).otherwise(1) for b in axes)).otherwise(0) for a in axes}
+        length = times(F.when(place[a] > 0, size[a]).otherwise(1) for a in axes)
+        wrong = (F.when(F.size(F.array_except(on, F.array(*map(F.lit, axes)))) > 0, F.raise_error(F.lit(f"{v} lies on an axis that its grid doesn't have")))
+                 .when(F.size(listed) != length, F.raise_error(F.lit(f"{v} has more or fewer values than its axes have places"))))
+        at = lambda cell: reduce(lambda n, a: n + places(cell)[a] * step[a], axes, F.lit(0).cast("long"))
+        return F.coalesce(wrong, F.transform("__cells", lambda cell: nan_to_null(F.get(listed, at(cell).cast("int")))))
+
+    numbered = grids.where(cells > 0).withColumn("__cells", F.sequence(F.lit(0).cast("long"), cells - 1))
+    # Under their final names, Spark would take the new columns for the old ones within this very select.
+    columns = numbered.select(*[coordinates(a).alias(f"__new_{a}") for a in axes], *[values(v).alias(f"__new_{v}") for v in variables])
+    return columns.select(F.inline(F.arrays_zip(*[F.col(f"__new_{c}").alias(c) for c in (*axes, *variables)])))
+
+
 def fill_share(panel: DataFrame, members: DataFrame, values: list[str]) -> DataFrame:
     """Per subset and variable: cells of the subset's dense grid, cells holding a value, their share.
 

@@ -5,7 +5,8 @@ is valid). A fill replaces NULLs (masked or originally missing) with an aggregat
 present values, over the whole table or per group; a group with no present value stays NULL.
 Statistics of independent rules are computed from one masked base, one aggregate per
 distinct grouping; a new stage starts only where a rule reads a column an earlier fill
-changed, so later rules still see earlier results.
+changed, so later rules still see earlier results. Statistics are stored when a rule is laid over a
+table, one row per group, so that reading the result again doesn't compute them again.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from rivergrid.functions.aggregates import agg_expr, agg_name
 from rivergrid.functions.columns import mask_range
 from rivergrid.operators.quantiles import exact_quantiles
+from rivergrid.session import cut_lineage
 from rivergrid.spec import DATE, QaRule
 
 
@@ -36,8 +38,10 @@ def global_stat(df: DataFrame, variable: str, fn) -> F.Column:
     """A whole-table aggregate of the present values, as a scalar subquery column."""
     src = df.where(F.col(variable).isNotNull())
     if _is_median(fn):
-        return exact_quantiles(src, [], variable, [0.5], ["__m"]).select("__m").scalar()
-    return src.select(agg_expr(fn, F.col(variable), _order_col(src)).cast("double")).scalar()
+        found = exact_quantiles(src, [], variable, [0.5], ["__m"]).select("__m")
+    else:
+        found = src.select(agg_expr(fn, F.col(variable), _order_col(src)).cast("double").alias("__m"))
+    return cut_lineage(found).scalar()
 
 
 def impute_global(df: DataFrame, variable: str, fn="mean") -> DataFrame:
@@ -84,7 +88,7 @@ def _apply_fills(df: DataFrame, pending: list[QaRule]) -> DataFrame:
             scalars[r.variable] = global_stat(df, r.variable, r.fill)
     for by, rules in groups.items():
         # Join on the group columns with plain equality: a NULL group key gets no fill.
-        out = out.join(group_stats(df, rules), on=list(by), how="left")
+        out = out.join(cut_lineage(group_stats(df, rules)), on=list(by), how="left")
     fills = {}
     for r in pending:
         src = scalars[r.variable] if not r.fill_by else F.col(_tmp(r))
@@ -121,7 +125,7 @@ def attach_group_agg(df: DataFrame, variable: str, fn="mean", level: str = "seg_
         stats = exact_quantiles(df, [level], variable, [0.5], [name])
     else:
         stats = df.groupBy(level).agg(agg_expr(fn, F.col(variable), order).alias(name))
-    return df.join(stats, on=level, how="left").select(*df.columns, name)
+    return df.join(cut_lineage(stats), on=level, how="left").select(*df.columns, name)
 
 
 def apply_aggs(df: DataFrame, rules) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer, so one
 large group (the whole table, or a segment holding a third of the rows) lands in one task. Here
-the value histogram is cut into slices at split points that are chosen once, before the plan is
-made. A value's slice follows from the value alone, however the plan is run, and a large group has
-many slices. Counts give every slice its rank offset, each slice ranks its own values, and the two
+the value histogram is stored once and cut into slices at split points that are chosen before the
+plan is made. A value's slice follows from the value alone, however the plan is run, and a large
+group has many slices. Counts give every slice its rank offset, each slice ranks its own values, and the two
 values around each wanted rank are picked by an equi-join on the slice and group.
 
 For probability ``p`` over ``n`` present values the quantile is taken at 0-based position
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivergrid.session import cut_lineage
+
 
 def split_points(values: DataFrame, column: str, slices: int) -> list[float]:
     """At most ``slices - 1`` ascending values that cut the column into slices of about equal size.
@@ -40,7 +42,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     g = list(groups)
     v = df.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("__v"))
-    hist = v.groupBy(*g, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    hist = cut_lineage(v.groupBy(*g, "__v").agg(F.count(F.lit(1)).alias("__c")))
 
     splits = F.array(*[F.lit(s) for s in split_points(hist, "__v", nparts)]).cast("array<double>")
     ranged = hist.withColumn("__pid", F.size(F.filter(splits, lambda s: s <= F.col("__v"))))

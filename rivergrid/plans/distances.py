@@ -6,12 +6,15 @@ bundle is written, one array row per matrix row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivergrid.operators.distance import (
-    all_axes, matrix_cells, matrix_exclude, matrix_to_pairs, pack_matrix,
+    VIEWS, all_axes, directions, matrix_cells, matrix_exclude, matrix_tiles, matrix_to_pairs, pack_matrix,
 )
+from rivergrid.operators.subsets import FULL
+from rivergrid.session import cut_lineage, scratch_path
+from rivergrid.sources.matrices import read_matrix_files
 from rivergrid.sources.tables import Tables
 from rivergrid.spec import OUTLET_SEGMENT
 
@@ -54,6 +57,46 @@ def write_distance_bundles(pairs: DataFrame, members: DataFrame, out_dir: str, n
     return path
 
 
+def distance_matrix_tiles(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The matrices of ``full`` and every subset as square tiles, written by subset and read back, so
+    that a network of any size can be stored and loaded piece by piece.
+
+    They go to ``out_path``, or to a new folder under the shared checkpoint folder.
+    """
+    t, path = Tables(spark, base_dir), out_path or scratch_path(spark, "distance_tiles")
+    tiles = matrix_tiles(*distance_cells(t.reach_distances(), t.subset_members()))
+    tiles.write.mode("overwrite").partitionBy("subset").parquet(path)
+    return spark.read.schema(tiles.schema).parquet(path).select(*tiles.columns)
+
+
+def bundle_delivered_matrices(spark: SparkSession, paths: str | list[str], name: Column, members: DataFrame,
+                              out_dir: str, exclude=(OUTLET_SEGMENT,)) -> DataFrame:
+    """Split wide CSV matrices into directional ones for the whole network and every subset, and write them.
+
+    ``name`` calls each matrix by its ``file`` (see :func:`rivergrid.sources.matrices.read_matrix_files`).
+    The full axis follows the header; a subset's axis is its ids on the full axis in list order, each
+    once. Rows and columns share an axis. Per matrix and subset the labels (``labels``) and the rows of the
+    three matrices (``rows``) are written to ``out_dir``, overwriting. Returns the written cells.
+    """
+    headers, cells = read_matrix_files(spark, paths, name)
+    own = Window.partitionBy("matrix", "subset").orderBy("pos")
+    number = lambda df: df.select("matrix", "subset", "seg", (F.row_number().over(own) - 1).alias("pos"))
+    full = headers.where(~F.col("seg").isin(list(exclude))).select("matrix", F.lit(FULL).alias("subset"), "seg", "pos")
+    listed = full.drop("subset", "pos").join(members.select("subset", F.col("seg_id_nat").cast("long").alias("seg"), "pos"), "seg")
+    axes = cut_lineage(number(full.unionByName(listed.groupBy("matrix", "subset", "seg").agg(F.min("pos").alias("pos")))))
+    ends = [axes.select("matrix", "subset", F.col("seg").alias(f"{end}_seg"), F.col("pos").alias(f"{at}_pos")) for end, at in (("from", "row"), ("to", "col"))]
+    views = directions(cells).drop("distance_m").join(ends[0], ["matrix", "from_seg"]).join(ends[1], ["matrix", "subset", "to_seg"])
+    packed = views.groupBy("matrix", "subset", "row_pos", "from_seg").agg(F.sort_array(F.collect_list(F.struct("col_pos", *VIEWS))).alias("cells"))
+    packed = packed.select("matrix", "subset", "row_pos", "from_seg", *[F.col(f"cells.{v}").alias(v) for v in VIEWS])
+    for what, table in (("labels", axes), ("rows", packed)):
+        table.write.mode("overwrite").partitionBy("matrix", "subset").parquet(f"{out_dir}/{what}")
+    labels, rows = (spark.read.schema(df.schema).parquet(f"{out_dir}/{what}") for what, df in (("labels", axes), ("rows", packed)))
+    columns = labels.select("matrix", "subset", F.col("seg").alias("to_seg"), F.col("pos").alias("col_pos"))
+    flat = rows.select("matrix", "subset", "row_pos", "from_seg", F.posexplode(F.arrays_zip(*VIEWS)).alias("col_pos", "cell"))
+    return flat.join(columns, ["matrix", "subset", "col_pos"]).select(
+        "matrix", "subset", "row_pos", "col_pos", "from_seg", "to_seg", *[F.col(f"cell.{v}").alias(v) for v in VIEWS])
+
+
 def pairs_from_wide(wide: DataFrame, from_col: str = "from") -> DataFrame:
     """A wide matrix (one column per destination) read back into one row per cell."""
     return matrix_to_pairs(wide, from_col)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivergrid.operators.grid import flatten_axes
 from rivergrid.operators.subsets import parse_subset_lists
 from rivergrid.sources.tables import FLOW_OBS, MODEL_DAILY, TEMP_OBS, Tables
 
@@ -44,6 +45,22 @@ def ingest_subset_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_subset_lists(Tables(spark, base_dir).subset_members())
 
 
+def load_release(grids: DataFrame, out_path: str) -> DataFrame:
+    """Flatten gridded model output with the axes segment, year and day of the year, write it to
+    ``out_path``, overwriting, and return the written rows.
+
+    Every combination of coordinates has a row, with or without data. ``date`` is that day at midnight,
+    NULL for day 366 of a shorter year. See :func:`rivergrid.operators.grid.flatten_axes`.
+    """
+    axes = ["seg_id_nat", "year", "day"]
+    variables = [c for c in grids.columns if c not in axes]
+    rows = flatten_axes(grids, axes, variables)
+    day = F.date_add(F.make_date("year", F.lit(1), F.lit(1)), F.col("day") - 1)
+    date = F.when(F.year(day) == F.col("year"), day.cast("timestamp_ntz")).alias("date")
+    write_typed(rows.select(*axes, date, *variables), out_path)
+    return grids.sparkSession.read.parquet(out_path)
+
+
 def write_typed(df: DataFrame, path: str) -> str:
     """Write a typed table, overwriting any earlier one."""
     df.write.mode("overwrite").parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivergrid.functions.columns import mask_range
-from rivergrid.operators.combine import merge_outer, merge_unique, normalise
+from rivergrid.operators.combine import drop_columns, merge_quarantine, merge_unique, normalise
 from rivergrid.operators.grid import densify, fill_share, grid_sizes, pack_arrays
 from rivergrid.operators.keys import exclude_segments, key_check, split_quarantine
 from rivergrid.operators.profile import profile, subset_profile, write_profile_log
@@ -33,38 +33,47 @@ MODEL_SPEC = standard_spec("model")
 TEMPERATURE_SPEC = standard_spec("temperature")
 FLOW_SPEC = standard_spec("flow")
 COMBINED_SPEC = standard_spec("combined")
+OBSERVED = ("temp_obs", "flow_obs")
 
 
 @dataclass
 class Panel:
-    """A cleaned sparse panel and the rows set aside while cleaning it."""
+    """A cleaned sparse panel and the rows set aside while cleaning it.
+
+    ``keys`` has the panel's keys, which no rule changes, read from stored rows.
+    """
 
     clean: DataFrame
     quarantine: DataFrame
     spec: PanelSpec
+    keys: DataFrame
 
 
-def prepare(df: DataFrame, spec: PanelSpec) -> Panel:
-    """Normalise, exclude, quarantine, then rules and aggregates over the whole table.
+def _ruled(rows: DataFrame, quarantine: DataFrame, spec: PanelSpec) -> Panel:
+    """Store the rows with good keys once and lay the rules over them.
 
-    Fills and aggregates read the table again, so rows with good keys are stored for them once.
+    What fills and aggregates need is stored as small tables, so reading the cleaned panel again costs
+    a scan of the stored rows and no second copy of them.
     """
-    df = exclude_segments(normalise(df, spec.drop), spec.exclude)
-    clean, quarantine = split_quarantine(df, spec.keys)
-    if any(r.variable in df.columns for r in [*(r for r in spec.qa if r.fill is not None), *spec.aggs]):
-        clean = cut_lineage(clean)
-    clean = apply_aggs(apply_qa(clean, spec.qa), spec.aggs)
-    return Panel(clean, quarantine, spec)
+    stored = cut_lineage(rows)
+    return Panel(apply_aggs(apply_qa(stored, spec.qa), spec.aggs), quarantine, spec, stored.select(*spec.keys))
+
+
+def prepare(df: DataFrame, spec: PanelSpec) -> Panel:
+    """Normalise, exclude, quarantine, then rules and aggregates over the whole table."""
+    clean, quarantine = split_quarantine(exclude_segments(normalise(df, spec.drop), spec.exclude), spec.keys)
+    return _ruled(clean, quarantine, spec)
 
 
-def prepare_merged(left: DataFrame, right: DataFrame, spec: PanelSpec) -> Panel:
+def prepare_merged(left: DataFrame, right: DataFrame, spec: PanelSpec, names=("left", "right")) -> Panel:
     """Two inputs merged on the panel keys, with the rules and aggregates of ``spec``.
 
-    Repeated and incomplete keys are multiplied only in the quarantine, when that is written.
+    The quarantine has the delivered rows, each once, under the ``names`` of their inputs; repeated
+    keys are never multiplied.
     """
-    left, right = (exclude_segments(normalise(df, spec.drop), spec.exclude) for df in (left, right))
-    clean = apply_aggs(apply_qa(merge_unique(left, right, spec.keys), spec.qa), spec.aggs)
-    return Panel(clean, split_quarantine(merge_outer([left, right], spec.keys), spec.keys)[1], spec)
+    whole = [exclude_segments(normalise(df, ()), spec.exclude) for df in (left, right)]
+    merged = merge_unique(*[drop_columns(df, spec.drop) for df in whole], spec.keys)
+    return _ruled(merged, merge_quarantine(*whole, names, spec.keys), spec)
 
 
 # ---- panels from a data folder -------------------------------------------------------------
@@ -83,7 +92,7 @@ def flow_panel(spark: SparkSession, base_dir: str, spec: PanelSpec = FLOW_SPEC)
 
 def combined_panel(spark: SparkSession, base_dir: str, spec: PanelSpec = COMBINED_SPEC) -> Panel:
     t = Tables(spark, base_dir)
-    return prepare_merged(t.temp_obs(), t.flow_obs(), spec)
+    return prepare_merged(t.temp_obs(), t.flow_obs(), spec, OBSERVED)
 
 
 def plain_model_panel(spark: SparkSession, base_dir: str) -> Panel:
@@ -92,7 +101,7 @@ def plain_model_panel(spark: SparkSession, base_dir: str) -> Panel:
 
 def unchecked_observation_panel(spark: SparkSession, base_dir: str) -> Panel:
     """Temperature (as ``temp_c``) and discharge merged, with no rule and no exclusion."""
-    return prepare_merged(*_unchecked_observations(spark, base_dir), PanelSpec("observations", drop=(), exclude=()))
+    return prepare_merged(*_unchecked_observations(spark, base_dir), PanelSpec("observations", drop=(), exclude=()), OBSERVED)
 
 
 def _unchecked_observations(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,9 +111,7 @@ def _unchecked_observations(spark: SparkSession, base_dir: str) -> tuple[DataFra
 
 
 def _grid(spark, base_dir, panel: Panel) -> DataFrame:
-    # The grid reads the cleaned panel three times (segment axis, date axis, values); storing it
-    # once in the checkpoint folder keeps the key-count shuffle and the rules from rerunning.
-    return densify(cut_lineage(panel.clean), Tables(spark, base_dir).subset_members())
+    return densify(panel.clean, Tables(spark, base_dir).subset_members(), keys=panel.keys)
 
 
 # ---- queries -------------------------------------------------------------------------------
@@ -144,6 +151,19 @@ def model_panel_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_panel(spark, base_dir).quarantine
 
 
+def combined_panel_quarantine(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The temperature and discharge rows that the combined panel leaves out, each once, with the
+    number of merged rows that it would have been part of.
+
+    They are written to ``out_path``, or to a new folder under the shared checkpoint folder.
+    """
+    t, path = Tables(spark, base_dir), out_path or scratch_path(spark, "combined_quarantine")
+    inputs = [exclude_segments(df, COMBINED_SPEC.exclude) for df in (t.temp_obs(), t.flow_obs())]
+    rows = merge_quarantine(*inputs, OBSERVED).withColumn("value", F.coalesce("mean_temp_c", "discharge_cms"))
+    rows.select("source", "seg_id_nat", "date", "site_id", "value", "reason", "n_merged_rows").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _key_check(df: DataFrame, exclude=(OUTLET_SEGMENT,)) -> DataFrame:
     return key_check(exclude_segments(normalise(df, ()), exclude).select("seg_id_nat", "date"))
 
@@ -184,46 +204,47 @@ def combined_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where((F.col("n_rows") > 1) | F.col("seg_id_nat").isNull() | F.col("date").isNull())
 
 
-# A profile reads the cleaned table twice (counts, quantiles), so the table is stored once first.
-
 def model_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile(cut_lineage(model_panel(spark, base_dir).clean))
+    return profile(model_panel(spark, base_dir).clean)
 
 
 def temperature_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile(cut_lineage(temperature_panel(spark, base_dir).clean))
+    return profile(temperature_panel(spark, base_dir).clean)
 
 
 def flow_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile(cut_lineage(flow_panel(spark, base_dir).clean))
+    return profile(flow_panel(spark, base_dir).clean)
 
 
 def combined_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile(cut_lineage(combined_panel(spark, base_dir).clean))
+    return profile(combined_panel(spark, base_dir).clean)
 
 
 def subset_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of the cleaned model panel per subset, with whole-network fills kept."""
-    p = model_panel(spark, base_dir)
-    rows = cut_lineage(fan_out(p.clean, Tables(spark, base_dir).subset_members()))
-    values = [c for c in p.clean.columns if c not in ("seg_id_nat", "date")]
-    return subset_profile(rows, values)
+    panel = model_panel(spark, base_dir).clean
+    values = [c for c in panel.columns if c not in ("seg_id_nat", "date")]
+    return subset_profile(fan_out(panel, Tables(spark, base_dir).subset_members()), values)
 
 
 def panel_grid_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid sizes of the model, temperature, flow and combined panels per subset."""
     members = Tables(spark, base_dir).subset_members()
     out = None
-    for name, build in (("model", model_panel), ("temperature", temperature_panel),
-                        ("flow", flow_panel), ("combined", combined_panel)):
-        sizes = grid_sizes(build(spark, base_dir).clean, members).select(F.lit(name).alias("panel"), "*")
+    t, keys = Tables(spark, base_dir), ("seg_id_nat", "date")
+    one = {"model": t.model_daily(), "temperature": t.temp_obs(), "flow": t.flow_obs()}
+    inputs = {name: exclude_segments(df.select(*keys), MODEL_SPEC.exclude) for name, df in one.items()}
+    panels = {name: split_quarantine(df)[0] for name, df in inputs.items()}
+    panels["combined"] = merge_unique(inputs["temperature"], inputs["flow"])
+    for name, panel in panels.items():
+        sizes = grid_sizes(panel, members).select(F.lit(name).alias("panel"), "*")
         out = sizes if out is None else out.unionByName(sizes)
     return out
 
 
 def grid_fill_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of dense model-grid cells holding a value, per subset and variable."""
-    panel = cut_lineage(model_panel(spark, base_dir).clean)
+    panel = model_panel(spark, base_dir).clean
     return fill_share(panel, Tables(spark, base_dir).subset_members(), [*MODEL_VARIABLES, "seg_width_mean"])
 
 
@@ -235,30 +256,32 @@ def qa_mask_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _full_model_grid(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The stored sparse model panel, its dense grid over the full network, and their variables."""
-    panel = cut_lineage(model_panel(spark, base_dir).clean)
-    grid = densify(panel, Tables(spark, base_dir).subset_members().limit(0)).drop("subset")
-    return panel, grid, [c for c in panel.columns if c not in ("seg_id_nat", "date")]
+    """The model panel's stored keys, its dense grid over the full network, and its variables."""
+    panel = model_panel(spark, base_dir)
+    grid = densify(panel.clean, Tables(spark, base_dir).subset_members().limit(0), keys=panel.keys).drop("subset")
+    return panel.keys, grid, [c for c in panel.clean.columns if c not in ("seg_id_nat", "date")]
 
 
 def model_segment_major_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense full model grid packed per segment into yearly (365-day) chunks of date-ordered arrays."""
-    panel, grid, values = _full_model_grid(spark, base_dir)
-    return pack_arrays(grid, "seg_id_nat", "date", 365, values, inner_name="dates", axis=panel)
+    keys, grid, values = _full_model_grid(spark, base_dir)
+    return pack_arrays(grid, "seg_id_nat", "date", 365, values, inner_name="dates", axis=keys)
 
 
 def model_date_major_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense full model grid packed per day into chunks of 1,000 segment-ordered values."""
-    panel, grid, values = _full_model_grid(spark, base_dir)
-    return pack_arrays(grid, "date", "seg_id_nat", 1000, values, inner_name="seg_ids", axis=panel)
+    keys, grid, values = _full_model_grid(spark, base_dir)
+    return pack_arrays(grid, "date", "seg_id_nat", 1000, values, inner_name="seg_ids", axis=keys)
 
 
 def model_panel_chunked_by_subset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every subset's dense model grid (``full`` included) packed per segment into yearly
     (365-day) chunks of date-ordered arrays, counted along that subset's own date axis."""
-    grid = model_panel_build(spark, base_dir)
+    panel, members = model_panel(spark, base_dir), Tables(spark, base_dir).subset_members()
+    grid = densify(panel.clean, members, keys=panel.keys)
     values = [c for c in grid.columns if c not in ("subset", "seg_id_nat", "date")]
-    return pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, values, inner_name="dates", per=["subset"])
+    return pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, values, inner_name="dates", per=["subset"],
+                       axis=fan_out(panel.keys, members))
 
 
 # ---- writing a whole panel job -------------------------------------------------------------
@@ -275,12 +298,13 @@ def run_panel_job(panel: Panel, members: DataFrame, out_dir: str, segment_major:
     paths = {"quarantine": f"{base}_quarantine", "panel": f"{base}_panel", "grid": f"{base}_grid"}
     panel.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
     panel.clean.write.mode("overwrite").parquet(paths["panel"])
-    stored = spark.read.parquet(paths["panel"])
+    stored = spark.read.schema(panel.clean.schema).parquet(paths["panel"])
     paths["log"] = write_profile_log(profile(stored), out_dir, panel.spec.name, panel.spec.suffix)
     grid = densify(stored, members)
     if segment_major:
         values = [c for c in stored.columns if c not in ("seg_id_nat", "date")]
-        grid = pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, values, inner_name="dates", per=["subset"])
+        grid = pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, values, inner_name="dates", per=["subset"],
+                           axis=fan_out(stored, members))
     grid.write.mode("overwrite").partitionBy("subset").parquet(paths["grid"])
     return paths
 
@@ -292,6 +316,9 @@ def read_grids(spark: SparkSession, path: str) -> DataFrame:
     a string stops Spark from turning a name such as ``007`` into a number.
     """
     stored = spark.read.parquet(path).schema
+    if "subset" not in stored.names:
+        # No grid has a cell, so there is no folder to tell subsets by.
+        return spark.read.parquet(path).select(F.lit(None).cast("string").alias("subset"), "*")
     data = [f for f in stored.fields if f.name != "subset"]
     schema = T.StructType([*data, T.StructField("subset", T.StringType(), True)])
     grids = spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -406,7 +433,7 @@ def run_observation_grids_job(spark: SparkSession, base_dir: str, out_dir: str)
     grid = densify(stored, members)
     paths["grid"] = f"{base}_grid"
     pack_arrays(grid, ["subset", "seg_id_nat"], "date", 365, ["temp_c", "discharge_cms"], inner_name="dates",
-                per=["subset"]) \
+                per=["subset"], axis=fan_out(stored, members)) \
         .write.mode("overwrite").partitionBy("subset").parquet(paths["grid"])
     for var, rows in zip(("temp_c", "discharge_cms"), _unchecked_observations(spark, base_dir)):
         only = cut_lineage(split_quarantine(rows)[0])

@@ -35,6 +35,9 @@ REMEMBERED = 8_000_000
 TOGETHER = 200_000
 #: Characters of texts that are cut into words before the new ones among them are aligned.
 CHUNK = 4_000_000
+#: Pairs of ids up to which their counts are sent to every executor (some 20 MB); the pairs that real
+#: text links are far fewer than those that two vocabularies allow, but not bounded otherwise.
+SENT_PAIRS = 500_000
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -295,7 +298,7 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
     piece = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("piece")
     highest = counts.groupBy(piece).agg(F.max("links").alias("most"))
     judged = staged(counts.withColumn("piece", piece).join(highest, "piece").select("pair", "links", (F.col("links") == F.col("most")).alias("best")), "pair-support")
-    support = links.join(judged, "pair").groupBy("link_row").agg(
+    support = links.join(F.broadcast(judged) if judged.count() <= SENT_PAIRS else judged, "pair").groupBy("link_row").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("links")).alias("count_sum"))
     kept = rows.withColumn("alignment", F.col("alignment").dropFields("pairs", "times")).drop("n_best", "count_sum")
     return kept.join(support, "link_row", "left").drop("link_row").na.fill(0, ["n_best", "count_sum"])

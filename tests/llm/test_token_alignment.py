@@ -69,7 +69,9 @@ def test_words_align_like_whole_texts(contents, brute, monkeypatch):
         assert (tuple(counts), digest, dict(zip(pairs.tolist(), times.tolist()))) == (want[0], want[1], dict(want[2])), text
 
 
-def test_link_support(spark, brute):
+@pytest.mark.parametrize("sent_pairs", [0, 1000])
+def test_link_support(spark, brute, monkeypatch, sent_pairs):
+    monkeypatch.setattr(token_alignment, "SENT_PAIRS", sent_pairs)
     texts = ["the river rises", "the river rises", "a river fell", None, "", "▁", "Überschwemmung 漢"]
     docs = spark.createDataFrame([(1, t, 0) for t in texts], "doc_id long, text string, n_best int")
     found = with_link_support(align_tokens(docs, *FILES)).collect()

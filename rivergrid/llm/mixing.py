@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivergrid.llm.staging import staged
+
 #: Largest mean drawn at once; larger means are drawn as the sum of several independent counts.
 MAX_MEAN = 200.0
+#: Copies of a document that one task makes at a time, where a source is so rare that it has many.
+BLOCK = 1000
 #: Probability above which the distribution's tail is cut: far below what a 53-bit draw can reach.
 TAIL = 1 - 1e-16
 
@@ -56,25 +60,36 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, total: f
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float | None = None, seed: int = 17) -> DataFrame:
     """``docs`` with every row repeated by its draw, in an order shuffled over all partitions.
 
-    A ``copy`` column numbers a document's copies from 1; it replaces a column of that name. The
-    draw depends on doc_id and source, so rows that share both share their count. Null ids draw by
+    A ``copy`` column numbers a document's copies from 1; it replaces a column of that name. A source
+    of a few documents, even of one, has them repeated as often as its weight asks for. The draw
+    depends on doc_id and source, so rows that share both share their count. Null ids draw by
     their text. An empty table stays empty.
     """
     rates = repetition_rates(docs, weights, total)
     parts = F.greatest(F.ceil(F.col("rate") / MAX_MEAN), F.lit(1)).cast("int")
-    rates = rates.withColumn("mix_parts", parts).select(
-        F.col("source").alias("mix_source"), "mix_parts", _thresholds(F.col("rate") / F.col("mix_parts")).alias("mix_below"))
+    rates = staged(rates.withColumn("mix_parts", parts).select(
+        F.col("source").alias("mix_source"), "mix_parts", _thresholds(F.col("rate") / F.col("mix_parts")).alias("mix_below")), "rates")
     key, source = F.col("mix_key"), F.col("source")
     docs = docs.drop("copy")
     rows = docs.select("source", F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256), F.lit("")).alias("mix_key"),
                        F.struct(*docs.columns).alias("doc"))
-    draws = F.aggregate(
-        F.sequence(F.lit(1), F.col("mix_parts")), F.lit(0),
-        lambda n, part: n + F.size(F.filter("mix_below", lambda c: c <= F.col("mix_u")[part - 1])))
-    out = rows.join(rates, source.eqNullSafe(F.col("mix_source")))
-    out = out.withColumn("mix_u", F.transform(F.sequence(F.lit(1), F.col("mix_parts")),
-                                              lambda part: _uniform(F.lit(seed), key, source, part)))
-    out = out.withColumn("mix_n", draws).where("mix_n > 0")
-    out = out.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_n"))))
+    drawn = F.transform(F.sequence(F.lit(1), F.col("mix_parts")), lambda part: _uniform(F.lit(seed), key, source, part))
+    counts = F.transform(drawn, lambda u: F.size(F.filter("mix_below", lambda c: c <= u)))
+    copies = F.aggregate(counts, F.lit(0).cast("long"), lambda n, more: n + more)
+
+    def drawn_from(some: DataFrame) -> DataFrame:
+        return rows.join(some, source.eqNullSafe(F.col("mix_source"))).select("mix_key", "source", "doc", copies.alias("mix_n"))
+
+    def numbers(first: Column | int, last: Column, step: int = 1) -> Column:
+        # The outer form keeps Spark from drawing once more to find documents without copies.
+        return F.explode_outer(F.when(last >= first, F.sequence(F.lit(first).cast("long"), last, F.lit(step).cast("long"))))
+
+    # A document of a rare source can have any number of copies, so they are made in blocks, each by
+    # the task that its block is dealt to.
+    few = drawn_from(rates.where("mix_parts = 1")).withColumn("copy", numbers(1, F.col("mix_n")))
+    many = drawn_from(rates.where("mix_parts > 1")).withColumn("mix_block", numbers(1, F.col("mix_n"), BLOCK)).where("mix_block is not null")
+    many = many.repartition("mix_key", "source", "mix_block").withColumn(
+        "copy", numbers(F.col("mix_block"), F.least(F.col("mix_block") + BLOCK - 1, "mix_n"))).drop("mix_block")
+    out = few.unionByName(many).where("copy is not null").withColumn("copy", F.col("copy").cast("int"))
     out = out.withColumn("mix_order", F.xxhash64(F.lit(seed), F.lit("order"), key, source, F.col("copy")))
     return out.repartition("mix_order").sortWithinPartitions("mix_order").select("doc.*", "copy")

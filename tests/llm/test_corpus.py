@@ -19,7 +19,8 @@ from rivergrid.llm import near_duplicates, queries
 from rivergrid.llm.byte_bpe import PATTERN, tokenize
 from rivergrid.llm.chat import render_conversations
 from rivergrid.llm.dart_minhash import dart_signatures, mix
-from rivergrid.llm.mixing import mix_sources
+from rivergrid.llm.mixing import MAX_MEAN, mix_sources
+from rivergrid.llm.mixing import _uniform as uniform
 from rivergrid.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from rivergrid.llm.queries import rank_file
 from rivergrid.llm.vector_search import Page, nearest_by_inner_product
@@ -107,6 +108,39 @@ def test_signatures_estimate_weighted_similarity():
     assert (got[2] == 0).all()
 
 
+def test_rare_sources_are_drawn_like_others(spark):
+    """Copies equal a plain draw per document: the counts of Poisson variables at the hashed numbers."""
+    rows = [(i, f"text {i}", "common") for i in range(3000)] + [(9000, "alone", "rare"), (9001, "a", "few"), (9002, "b", "few")]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {(r.doc_id, r.source): (r.n, r.last) for r in mix_sources(docs).groupBy("doc_id", "source").agg(F.count("*").alias("n"), F.max("copy").alias("last")).collect()}
+    want = {}
+    for source, n in (("common", 3000), ("rare", 1), ("few", 2)):
+        rate = len(rows) / 3 / n
+        parts = max(math.ceil(rate / MAX_MEAN), 1)
+        numbers = docs.where(F.col("source") == source).select("doc_id", *[
+            uniform(F.lit(17), F.col("doc_id").cast("string"), F.col("source"), F.lit(p + 1)) for p in range(parts)])
+        for doc_id, *drawn in numbers.collect():
+            total = 0
+            for u in drawn:
+                k, p = 0, math.exp(-rate / parts)
+                below = p
+                while below <= u:
+                    k += 1
+                    p *= rate / parts / k
+                    below += p
+                total += k
+            if total:
+                want[doc_id, source] = (total, total)
+    assert got == want and want[9000, "rare"][0] > 800
+
+
+def test_copies_of_one_document_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("rivergrid.llm.mixing.BLOCK", 7)
+    docs = spark.createDataFrame([(i, "t", "common") for i in range(2000)] + [(5000, "alone", "rare")], DOCS)
+    copies = sorted(r.copy for r in mix_sources(docs).where("source = 'rare'").collect())
+    assert copies == list(range(1, len(copies) + 1)) and len(copies) > 800
+
+
 def test_mixing_balances_sources(spark):
     rows = [(i, f"text {i}", "big" if i % 10 else None if i % 20 else "small") for i in range(4000)]
     docs = spark.createDataFrame(rows, DOCS).withColumns({c: F.lit(0) for c in ("mix_n", "rate", "copy")})

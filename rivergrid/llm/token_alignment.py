@@ -30,11 +30,11 @@ from rivergrid.llm.workers import send_package
 #: Where a text can be cut without changing how either tokenizer reads it.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?!\Z)")
 #: Characters of words that a worker remembers; beyond them it forgets the words that it met once.
-REMEMBERED = 8_000_000
+REMEMBERED = 5_000_000
 #: Characters of new words that are encoded together.
 TOGETHER = 200_000
 #: Characters of texts that are cut into words before the new ones among them are aligned.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 #: Pairs of ids up to which their counts are sent to every executor (some 20 MB); the pairs that real
 #: text links are far fewer than those that two vocabularies allow, but not bounded otherwise.
 SENT_PAIRS = 500_000

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from rivergrid.functions.columns import mask_range, present, water_year
 from rivergrid.operators.combine import merge_outer, normalise
-from rivergrid.operators.grid import densify
 from rivergrid.operators.keys import exclude_segments, split_quarantine
-from rivergrid.plans.panels import MODEL_SPEC, model_panel
-from rivergrid.session import cut_lineage
+from rivergrid.plans.panels import MODEL_SPEC, model_panel, prepare, read_grids, run_panel_job
+from rivergrid.session import scratch_path
 from rivergrid.sources.tables import Tables
-from rivergrid.spec import OUTLET_SEGMENT
+from rivergrid.spec import OUTLET_SEGMENT, PanelSpec
 
 RECORD_DAYS = 3653  # days from 2011-10-01 to 2021-09-30, the length of the delivered record
 
@@ -61,10 +60,15 @@ def aggregated_combined_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_outer([temp, flow])
 
 
-def aggregated_combined_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Combined grids from segment-day aggregates, so busy segments are kept, not quarantined."""
-    panel = cut_lineage(aggregated_combined_frame(spark, base_dir))
-    return densify(panel, Tables(spark, base_dir).subset_members())
+def aggregated_combined_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Combined grids from segment-day aggregates, so busy segments are kept, not quarantined.
+
+    The whole panel job is written, to ``out_dir`` or a new folder under the shared checkpoint folder,
+    and the stored grids are returned.
+    """
+    panel = prepare(aggregated_combined_frame(spark, base_dir), PanelSpec("aggregated_combined"))
+    paths = run_panel_job(panel, Tables(spark, base_dir).subset_members(), out_dir or scratch_path(spark, "aggregated_combined"))
+    return read_grids(spark, paths["grid"])
 
 
 def _record_summary(df: DataFrame, value: str | None) -> DataFrame:

@@ -5,8 +5,10 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from conftest import data_dir, spark_rows
+from rivergrid.operators.grid import densify
 from rivergrid.plans import distances, panels
+from rivergrid.plans.observations import aggregated_combined_frame, aggregated_combined_panel
 from rivergrid.sources.tables import Tables
 
 
@@ -24,8 +26,8 @@ def test_panel_job_writes_everything(spark):
         r.subset for r in lazy.select("subset").distinct().collect())
     log = spark.read.text(paths["log"]).collect()
     text = "\n".join(r.value for r in log)
-    assert text.startswith("model\n\nData Summary\n\nNumber of rows: ")
-    assert "seg_tave_gw\nQuartiles (including 0): [" in text
+    assert text.startswith(f"model, {spark.read.parquet(paths['panel']).count()} segment-days\n")
+    assert "\nseg_tave_gw: 100.0% filled, from " in text
     assert os.path.basename(paths["log"]).startswith("log_model_")
     assert spark.read.parquet(paths["quarantine"]).count() == panels.model_panel_quarantine(spark, d).count()
 
@@ -76,3 +78,13 @@ def test_numeric_looking_subset_names_stay_text(spark):
     got = panels.read_grids(spark, out + "/g")
     assert got.columns == ["subset", "seg_id_nat", "v"]
     assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+
+
+def test_aggregated_panel_writes_its_grids(spark, tmp_path):
+    d = data_dir("odd")
+    frame = aggregated_combined_frame(spark, d)
+    got = aggregated_combined_panel(spark, d, str(tmp_path))
+    want = densify(frame, Tables(spark, d).subset_members())
+    assert spark_rows(got) == spark_rows(want)
+    assert {p.name.split("_2")[0] for p in tmp_path.iterdir()} == {
+        "aggregated_combined_quarantine", "aggregated_combined_panel", "aggregated_combined_grid", "log_aggregated_combined"}

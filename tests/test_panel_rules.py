@@ -114,3 +114,17 @@ def test_grouped_fill_leaves_empty_groups_missing_and_attach_keeps_zero_sum(spar
         (1, 1, None), (1, 2, None), (2, 1, 3.0), (2, 2, 3.0)]
     att = attach_group_agg(df, "v", "sum", "seg_id_nat")
     assert {r.seg_id_nat: r.v_sum for r in att.collect()} == {1: 0.0, 2: 3.0}
+
+
+def test_profile_text(spark):
+    from rivergrid.operators.profile import profile, profile_text
+
+    rows = [(1, dt.datetime(2012, 1, 1), 1.0, None), (1, dt.datetime(2012, 1, 2), 2.0, None), (1, dt.datetime(2012, 1, 3), 5.5, None), (1, dt.datetime(2012, 1, 4), None, None)]
+    df = spark.createDataFrame(rows, "seg_id_nat long, date timestamp_ntz, flow double, width double")
+    assert profile_text(profile(df), "gauges").first()[0].split("\n") == [
+        "gauges, 4 segment-days",
+        "date: 100.0% filled, from 2012-01-01 00:00:00 to 2012-01-04 00:00:00",
+        "flow: 75.0% filled, from 1.00000 to 5.50000, middle half 1.50000 to 3.75000 around 2.00000",
+        "width: 0.0% filled",
+    ]
+    assert profile_text(profile(df.limit(0)), "gauges").first()[0].split("\n")[:2] == ["gauges, 0 segment-days", "date: no rows"]

@@ -24,6 +24,7 @@ QUERIES = {
     "flow_key_check": panels.flow_key_check,
     "combined_key_check": panels.combined_key_check,
     "model_panel_profile": panels.model_panel_profile,
+    "panel_profile_history": panels.panel_profile_history,
     "temperature_panel_profile": panels.temperature_panel_profile,
     "flow_panel_profile": panels.flow_panel_profile,
     "combined_panel_profile": panels.combined_panel_profile,

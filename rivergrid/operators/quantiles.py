@@ -71,15 +71,60 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
         & (F.col("__r") < F.col("__off") + F.col("__cum"))
     ).select(*g, "__k", "__pos", "__r", "__v").distinct()
 
-    lo = F.min_by("__v", "__r")
-    hi = F.max_by("__v", "__r")
-    per_k = hit.groupBy(*g, "__k", "__pos").agg(lo.alias("__lo"), hi.alias("__hi"), F.min("__r").alias("__rlo"))
+    return _interpolated(hit, g, names)
+
+
+def _interpolated(hit: DataFrame, groups: list[str], names: list[str]) -> DataFrame:
+    """One row per group from the values ``__v`` at the ranks ``__r`` around each wanted position."""
+    per_k = hit.groupBy(*groups, "__k", "__pos").agg(
+        F.min_by("__v", "__r").alias("__lo"), F.max_by("__v", "__r").alias("__hi"), F.min("__r").alias("__rlo"))
     frac = F.col("__pos") - F.col("__rlo")
     q = F.when(F.col("__hi") == F.col("__lo"), F.col("__lo")).otherwise(
         (F.lit(1.0) - frac) * F.col("__lo") + frac * F.col("__hi"))
-    per_k = per_k.select(*g, "__k", q.alias("__q"))
-    out = per_k.groupBy(*g).agg(*[F.max(F.when(F.col("__k") == i, F.col("__q"))).alias(n) for i, n in enumerate(names)])
-    return out
+    per_k = per_k.select(*groups, "__k", q.alias("__q"))
+    return per_k.groupBy(*groups).agg(*[F.max(F.when(F.col("__k") == i, F.col("__q"))).alias(n) for i, n in enumerate(names)])
+
+
+def running_quantiles(changes: DataFrame, groups: list[str], step: str, steps: DataFrame, probs: list[float],
+                      names: list[str], slices: int = 512) -> DataFrame:
+    """Exact quantiles of every group as of each step, with ``n_present``, the number of values then.
+
+    A row of ``changes`` says that ``change`` copies of ``value`` come to its group at ``step``, or leave
+    it if the number is negative. ``steps`` has the steps to report, one per row, and every step of
+    ``changes``. Groups have no row for steps at which they are empty.
+
+    Counts per slice of values and step add up to the slice that holds each wanted rank, and only the
+    values of such slices are put in order. Groups and steps must be few, such as columns and months.
+    """
+    hist = cut_lineage(changes.groupBy(*groups, step, F.col("value").alias("__v")).agg(F.sum("change").alias("__c")))
+    splits = cut_lineage(hist.groupBy(*groups).agg(
+        F.array_distinct(F.percentile_approx("__v", [i / slices for i in range(1, slices)], 20 * slices)).alias("__splits")))
+    # The number of split points up to the value, found by halving.
+    strides = F.array(*[F.lit(1 << b) for b in reversed(range(slices.bit_length()))])
+    ahead = lambda at, stride: at + F.when(F.get("__splits", at + stride - 1) <= F.col("__v"), stride).otherwise(0)
+    sliced = hist.join(splits, groups).withColumn("__slice", F.aggregate(strides, F.lit(0), ahead)).drop("__splits")
+
+    counts = sliced.groupBy(*groups, "__slice", step).agg(F.sum("__c").alias("__s"))
+    all_steps = steps.agg(F.sort_array(F.collect_set(step)).alias("steps")).scalar()
+    cells = counts.select(*groups, "__slice").distinct().withColumn(step, F.explode(all_steps)).join(counts, [*groups, "__slice", step], "left")
+    upto = cells.withColumn("__s", F.coalesce(F.sum("__s").over(Window.partitionBy(*groups, "__slice").orderBy(step)), F.lit(0)))
+    at_step = Window.partitionBy(*groups, step)
+    upto = upto.withColumns({
+        "__off": F.sum("__s").over(at_step.orderBy("__slice")) - F.col("__s"), "n_present": F.sum("__s").over(at_step)})
+    positions = F.array(*[F.struct(F.lit(i).alias("k"), (F.lit(float(p)) * (F.col("n_present") - 1)).alias("pos")) for i, p in enumerate(probs)])
+    wanted = upto.where("__s > 0").withColumn("__q", F.explode(positions)).select(
+        *groups, step, "__slice", "__off", "__s", "n_present", F.col("__q.k").alias("__k"), F.col("__q.pos").alias("__pos"),
+        F.explode(F.array_distinct(F.array(F.floor("__q.pos"), F.ceil("__q.pos")))).alias("__r"))
+    wanted = cut_lineage(wanted.where("__r >= __off AND __r < __off + __s").withColumn("__r_in", F.col("__r") - F.col("__off")))
+
+    places = wanted.select(*groups, "__slice", F.col(step).alias("__step")).distinct()
+    present = (
+        places.join(sliced, [*groups, "__slice"]).where(F.col(step) <= F.col("__step"))
+        .groupBy(*groups, "__slice", "__step", "__v").agg(F.sum("__c").alias("__c")).where("__c > 0"))
+    before = F.sum("__c").over(Window.partitionBy(*groups, "__slice", "__step").orderBy("__v")) - F.col("__c")
+    ranked = present.withColumn("__before", before).withColumnRenamed("__step", step)
+    hit = wanted.join(ranked, [*groups, "__slice", step]).where("__r_in >= __before AND __r_in < __before + __c")
+    return _interpolated(hit, [*groups, step, "n_present"], names)
 
 
 def stacked(df: DataFrame, keep: list[str], cols: list[str], name: str = "column_name", value: str = "value") -> DataFrame:

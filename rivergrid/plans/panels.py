@@ -22,7 +22,7 @@ from rivergrid.functions.columns import mask_range
 from rivergrid.operators.combine import drop_columns, merge_quarantine, merge_unique, normalise
 from rivergrid.operators.grid import densify, fill_share, grid_sizes, pack_arrays
 from rivergrid.operators.keys import exclude_segments, key_check, split_quarantine
-from rivergrid.operators.profile import profile, subset_profile, write_profile_log
+from rivergrid.operators.profile import profile, profile_history, subset_profile, write_profile_log
 from rivergrid.operators.quality import apply_aggs, apply_qa, mask_counts
 from rivergrid.operators.subsets import fan_out
 from rivergrid.session import cut_lineage, scratch_path
@@ -208,6 +208,11 @@ def model_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile(model_panel(spark, base_dir).clean)
 
 
+def panel_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model panel's profile as of each month's delivery."""
+    return profile_history(Tables(spark, base_dir).model_daily(), MODEL_SPEC)
+
+
 def temperature_panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile(temperature_panel(spark, base_dir).clean)
 

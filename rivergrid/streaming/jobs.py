@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivergrid.functions.columns import mask_range, nulls_for_nan, present
+from rivergrid.operators.combine import normalise
 from rivergrid.operators.keys import exclude_segments, split_quarantine
-from rivergrid.operators.quality import apply_aggs, apply_qa
 from rivergrid.plans.observations import segment_day_temperature_from
 from rivergrid.sources.tables import FLOW_OBS, MODEL_DAILY, TEMP_OBS
-from rivergrid.spec import OUTLET_SEGMENT, QaRule, STANDARD_AGGS, STANDARD_QA
+from rivergrid.spec import OUTLET_SEGMENT, standard_spec
+from rivergrid.streaming.monthly_panel import MonthlyPanel
 from rivergrid.streaming.upsert import BATCH, MONTH, MonthStore, month_of, overwrite_months, read_table, run_stream
 
 TEMP_VALUES = ["mean_temp_c", "min_temp_c", "max_temp_c"]
@@ -134,26 +135,17 @@ def flow_table_upsert(spark: SparkSession, landing: str, root: str, files_per_ba
 def model_panel_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The cleaned model panel kept current as model days arrive.
 
-    The stored panel holds the rows with good keys, range-checked, and the per-date fill of upstream
-    temperature, which depends on that day only; a batch revises just the months it touches. The
-    whole-table groundwater fill and the per-segment width means depend on all rows, so they are
-    applied when the panel is read.
+    A batch revises just the months it touches. Fills and means over all months come from sums stored
+    per month, so reading the panel computes none of them from its rows.
     """
-    store = MonthStore(root)
-    per_day_rules = tuple(r for r in STANDARD_QA if r.fill is None or r.fill_by)
-    global_rules = tuple(QaRule(r.variable, fill=r.fill, fill_by=()) for r in STANDARD_QA if r.fill and not r.fill_by)
-    global_masks = tuple(QaRule(r.variable, r.lo, r.hi) for r in STANDARD_QA if r.fill and not r.fill_by)
+    panel = MonthlyPanel(root, standard_spec("model"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        df = nulls_for_nan(batch.withColumnRenamed("time", "date"))
-        rows = store.merge(df, batch_id)
-        clean, _ = split_quarantine(exclude_segments(rows.drop(BATCH, MONTH), (OUTLET_SEGMENT,)))
-        store.publish("checked", apply_qa(clean, per_day_rules + global_masks), rows)
-        store.clear(spark)
+        panel.replace(panel.store.merge(normalise(batch, ()), batch_id).drop(BATCH))
+        panel.store.clear(spark)
 
     run_stream(spark, landing, MODEL_DAILY, root, handle, files_per_batch)
-    stored = store.table(spark, "checked")
-    return None if stored is None else apply_aggs(apply_qa(stored, global_rules), STANDARD_AGGS)
+    return panel.panel(spark)
 
 
 __all__ = [

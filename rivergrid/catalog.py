@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rivergrid.plans import distances, exports, ingest, network, observations, panels, signals, sketches
+from rivergrid.plans import distances, exports, ingest, network, observations, panels, signals, sketches, training
 
 QUERIES = {
     # ingest
@@ -81,6 +81,10 @@ QUERIES = {
     "upstream_daily_rain": signals.upstream_daily_rain,
     "gauge_to_gauge_flow": signals.gauge_to_gauge_flow,
     "recovered_observation_segments": signals.recovered_observation_segments,
+    "model_ready_table": training.model_ready_table,
+    "temperature_gaps_from_neighbours": training.temperature_gaps_from_neighbours,
+    "holdout_temperature_prediction": training.holdout_temperature_prediction,
+    "inflow_from_upstream": signals.inflow_from_upstream,
     # sketches
     "approx_sites_per_segment": sketches.approx_sites_per_segment,
     "approx_dimension_sizes": sketches.approx_dimension_sizes,

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivergrid.functions.columns import mask_range
 from rivergrid.operators.drainage import cycles, doubled_links, next_below, sum_upstream, tree_nodes
 from rivergrid.plans.observations import segment_day_discharge_from
 from rivergrid.session import cut_lineage
@@ -125,3 +126,23 @@ def recovered_observation_segments(spark: SparkSession, base_dir: str) -> DataFr
             F.lit(name).alias("source"), "site_id", "date", "seg_id_nat", F.col(value).alias("value"), "recovered")
         for name, rows, value in (("temp_obs", t.temp_obs(), "mean_temp_c"), ("flow_obs", t.flow_obs(), "discharge_cms"))]
     return parts[0].unionByName(parts[1])
+
+
+def inflow_from_upstream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discharge and mixed temperature of the water that each segment gets from those directly above it."""
+    t = Tables(spark, base_dir)
+    feeders = t.reaches().where("to_seg_id != seg_id_nat").select(F.col("seg_id_nat").alias("feeder"), F.col("to_seg_id").alias("seg_id_nat"))
+    known = feeders.groupBy("seg_id_nat").agg(F.count(F.lit(1)).alias("n_known"))
+    days = t.model_daily().dropDuplicates(["seg_id_nat", "date"])
+    flow, water = F.col("seg_outflow"), F.col("seg_tave_water")
+    above = days.where((flow >= 0) & (flow < float("inf")) & water.between(-50.0, 50.0)).select(
+        F.col("seg_id_nat").alias("feeder"), "date", flow.alias("flow"), water.alias("water"))
+    mixed = above.join(feeders, "feeder").groupBy("seg_id_nat", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("flow").alias("inflow_cms"),
+        # Water from one feeder keeps its temperature to the last digit.
+        F.when(F.count_if(F.col("flow") > 0) == 1, F.max(F.when(F.col("flow") > 0, F.col("water"))))
+        .otherwise(F.try_divide(F.sum(F.col("flow") * F.col("water")), F.sum("flow"))).alias("inflow_temp_c"))
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    return days.join(known, "seg_id_nat").join(mixed, ["seg_id_nat", "date"], "left").select(
+        "seg_id_nat", "date", n.alias("n_feeders"), (F.col("n_known") - n).alias("n_missing"), "inflow_cms", "inflow_temp_c",
+        mask_range("seg_tave_upstream", -10.0, 50.0).alias("delivered_temp_c"))

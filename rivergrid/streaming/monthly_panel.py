@@ -38,17 +38,18 @@ class MonthlyPanel:
         clean, quarantine = split_quarantine(exclude_segments(bare, self.spec.exclude), self.spec.keys)
         rules = MonthlyRules.of(self.spec, bare.columns)
         settled = self.store.stage(rules.settle(clean))
-        self.store.publish("quarantine", quarantine, rows)
-        self.store.publish("settled", settled, rows)
+        self.store.publish("checked", settled.unionByName(quarantine, allowMissingColumns=True), rows)
         self.store.publish("sums", rules.sums(settled), rows)
 
     def panel(self, spark: SparkSession) -> DataFrame | None:
         """The cleaned panel of all months, None before the first delivery."""
-        settled = self.store.table(spark, "settled")
-        if settled is None:
+        checked = self.store.table(spark, "checked")
+        if checked is None:
             return None
+        settled = checked.where("reason IS NULL").drop("reason", "n_key_rows")
         return MonthlyRules.of(self.spec, settled.columns).finish(settled, self.store.table(spark, "sums"))
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
         """The rows of all months whose key is repeated or incomplete."""
-        return self.store.table(spark, "quarantine")
+        checked = self.store.table(spark, "checked")
+        return None if checked is None else checked.where("reason IS NOT NULL")

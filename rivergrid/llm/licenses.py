@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 class Notice:
     license: str  # SPDX identifier
     text: str
+    #: Licenses whose texts hold this notice as well: it says nothing in a document that states one of them.
+    unless: tuple[str, ...] = ()
 
 
 def _gnu(name: str, version: str) -> str:
@@ -29,15 +31,17 @@ def _gnu(name: str, version: str) -> str:
 
 #: Sentences that state a license, by SPDX identifier. Of longer notices they are the part that tells
 #: the license and its version apart from others: a word changed there takes over a fifth of the shingles.
+#: Licenses that differ by a clause left out are told apart by the words that meet where it is missing.
 SENTENCES = (
     Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Notice("MIT", "Released under the MIT License"),
     Notice("MIT", "Licensed under the MIT License"),
-    Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ("MIT-0",)),
+    Notice("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    Notice("MIT-0", "Software is furnished to do so. THE SOFTWARE IS PROVIDED \"AS IS\""),
     Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
                   "provided that the above copyright notice and this permission notice appear in all copies"),
-    Notice("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
-                   "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    Notice("0BSD", "with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\""),
     Notice("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     Notice("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     Notice("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
@@ -48,12 +52,15 @@ SENTENCES = (
     Notice("AGPL-3.0", _gnu("Affero General Public License", "3")),
     Notice("GPL-3.0", "the terms of the GNU General Public License version 3 as published by the Free Software Foundation"),
     Notice("GPL-2.0", "the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
-    Notice("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    Notice("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", ("BSD-2-Clause",)),
+    Notice("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software "
+                           "without specific prior written permission"),
+    Notice("BSD-2-Clause", "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE"),
     Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Notice("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
     Notice("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     Notice("Unlicense", "This is free and unencumbered software released into the public domain"),
-    Notice("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    Notice("LicenseRef-All-Rights-Reserved", "All rights reserved", ("BSD-2-Clause", "BSD-3-Clause")),
 )
 CREATIVE_COMMONS = {
     "CC-BY-4.0": "Attribution", "CC-BY-SA-4.0": "Attribution-ShareAlike", "CC-BY-NC-4.0": "Attribution-NonCommercial",
@@ -62,7 +69,7 @@ CREATIVE_COMMONS = {
 }
 NOTICES = (
     *SENTENCES,
-    *[Notice(i, f"SPDX-License-Identifier: {i}")
+    *[Notice(i, f"SPDX-License-Identifier: {i}", ("MIT-0",) if i == "MIT" else ())
       for i in (*dict.fromkeys(n.license for n in SENTENCES if not n.license.startswith("LicenseRef")), *CREATIVE_COMMONS, "CC0-1.0")],
     *[Notice(i, f"Licensed under {i[:-4].replace('-', ' ', 1)} 4.0") for i in CREATIVE_COMMONS],
     *[Notice(i, f"licensed under a Creative Commons {name} 4.0 International License") for i, name in CREATIVE_COMMONS.items()],
@@ -92,31 +99,28 @@ def _shingles(hashes: Column, size: int) -> Column:
     return F.slice(shingles, F.lit(1), F.greatest(F.size(hashes) - (size - 1), F.lit(0)))
 
 
-def _least(shingles: Column, band: int) -> Column:
-    mask = F.xxhash64(F.lit(f"band {band}"))
-    return F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(mask)))
-
-
 def _bands(shingles: Column) -> Column:
-    """The set's MinHash values. Each band orders hashes under a mask of its own, so that any shingle
-    is the least with equal chance."""
-    return F.array(*[_least(shingles, band) for band in range(BANDS)])
+    """The set's MinHash values. Each band hashes the shingles anew, so that any of them is the least
+    with equal chance, whatever it is in other bands."""
+    least = lambda band: F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, F.lit(band))))
+    return F.array(*[least(band) for band in range(BANDS)])
 
 
 def find_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """One row per document and license it states: doc_id, license, containment and n_places.
 
     containment is the largest share of a notice's shingles found together, and n_places the number
-    of windows that hold enough of one; a notice may lie in two that overlap. Null and empty texts
+    of windows that hold enough of one; a notice may lie in two that overlap. A notice that other
+    licenses' texts share counts only in documents that state none of these. Null and empty texts
     state none. Documents that share an id are reported together.
     """
     spark = docs.sparkSession
-    rows = spark.createDataFrame([(n.license, n.text) for n in notices], "license string, sentence string")
+    rows = spark.createDataFrame([(n.license, n.text, list(n.unless)) for n in notices], "license string, sentence string, unless array<string>")
     rows = rows.withColumn("words", _words(F.col("sentence"))).where(F.size("words") > 0)
     by_size = F.array(*[_shingles(F.col("words"), size) for size in range(1, SHINGLE + 1)])
     known = (
         rows.withColumn("size", F.least(F.size("words"), F.lit(SHINGLE)))
-        .select("license", "size", F.array_distinct(F.get(by_size, F.col("size") - 1)).alias("wanted"))
+        .select("license", "unless", "size", F.array_distinct(F.get(by_size, F.col("size") - 1)).alias("wanted"))
         .withColumns({"length": F.size("wanted"), "marks": _bands(F.col("wanted"))}))
     # A handful of rows, as many as there are notices.
     wanted: dict[tuple[int, int], set[int]] = {}
@@ -139,11 +143,13 @@ def find_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Dat
         .withColumn("window", F.slice("shingles", F.col("start"), F.col("length") + step))
         .where(F.arrays_overlap("window", "held")))
     bands = windows.select("doc_id", "size", "length", "start", "window", F.posexplode(_bands(F.col("window"))).alias("band", "mark"))
-    marks = known.select("license", "size", "wanted", "length", F.posexplode("marks").alias("band", "mark"))
+    marks = known.select("license", "unless", "size", "wanted", "length", F.posexplode("marks").alias("band", "mark"))
     candidates = bands.join(F.broadcast(marks), ["size", "length", "band", "mark"])
     share = F.size(F.array_intersect("wanted", "window")) / F.size("wanted")
     found = candidates.withColumn("share", share).where(F.col("share") >= CONTAINED)
     # Notices may differ in one word only, such as a version: the one that fits a place best counts.
-    places = found.groupBy("doc_id", "size", "length", "start").agg(F.max(F.struct("share", "license")).alias("best"))
-    return places.groupBy("doc_id", F.col("best.license").alias("license")).agg(
-        F.max("best.share").alias("containment"), F.count(F.lit(1)).alias("n_places"))
+    places = found.groupBy("doc_id", "size", "length", "start").agg(F.max(F.struct("share", "license", "unless")).alias("best"))
+    stated = places.groupBy("doc_id", "best.license", "best.unless").agg(F.max("best.share").alias("share"), F.count(F.lit(1)).alias("n"))
+    # A document has at most one row per notice here.
+    stated = stated.withColumn("all", F.collect_set("license").over(Window.partitionBy("doc_id"))).where(~F.arrays_overlap("unless", "all"))
+    return stated.groupBy("doc_id", "license").agg(F.max("share").alias("containment"), F.sum("n").alias("n_places"))

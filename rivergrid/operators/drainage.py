@@ -96,3 +96,28 @@ def next_below(reaches: DataFrame, stops: DataFrame) -> DataFrame:
         at = cut_lineage(at.where("found").unionByName(moved))
         step *= 2
     return at.where("found AND src != nxt").select(F.col("src").alias("seg_id_nat"), F.col("nxt").alias("stop"))
+
+
+def ways_out(reaches: DataFrame) -> DataFrame:
+    """``(seg_id_nat, terminal_seg, hops, length_m)``: the segment that the water of each one leaves by.
+
+    All but the segment's own id are NULL for segments that lead into a cycle. ``length_m`` is the length
+    passed before the terminal segment, NULL if any segment passed has none.
+    """
+    here = reaches.select(F.col("seg_id_nat").alias("src"))
+    onward = here.join(links(reaches), "src", "left")
+    at = cut_lineage(onward.select(
+        "src", F.coalesce("nxt", "src").alias("nxt"), F.col("nxt").isNull().alias("out"), F.when(F.col("nxt").isNull(), 0).otherwise(1).alias("hops"),
+        F.when(F.col("nxt").isNull(), 0.0).otherwise(F.col("length")).alias("length")))
+    n, step = reaches.count(), 1
+    # A segment is out one round after its pointer reaches the terminal segment.
+    while step < 2 * n and not at.where("NOT out").isEmpty():
+        then = at.select(F.col("src").alias("nxt"), F.col("nxt").alias("further"), F.col("out").alias("out2"),
+                         F.col("hops").alias("hops2"), F.col("length").alias("length2"))
+        moved = at.where("NOT out").join(then, "nxt").select(
+            "src", F.col("further").alias("nxt"), F.col("out2").alias("out"), (F.col("hops") + F.col("hops2")).alias("hops"),
+            (F.col("length") + F.col("length2")).alias("length"))
+        at = cut_lineage(at.where("out").unionByName(moved))
+        step *= 2
+    found = lambda c: F.when(F.col("out"), F.col(c))
+    return at.select(F.col("src").alias("seg_id_nat"), found("nxt").alias("terminal_seg"), found("hops").alias("hops"), found("length").alias("length_m"))

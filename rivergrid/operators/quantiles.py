@@ -13,6 +13,8 @@ For probability ``p`` over ``n`` present values the quantile is taken at 0-based
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,34 +99,63 @@ def running_quantiles(changes: DataFrame, groups: list[str], step: str, steps: D
     values of such slices are put in order. Groups and steps must be few, such as columns and months.
     """
     hist = cut_lineage(changes.groupBy(*groups, step, F.col("value").alias("__v")).agg(F.sum("change").alias("__c")))
+    sliced = _sliced(hist, groups, slices)
+    counts = sliced.groupBy(*groups, "__slice", step).agg(F.sum("__c").alias("__s"))
+    all_steps = steps.agg(F.sort_array(F.collect_set(step)).alias("steps")).scalar()
+    cells = counts.select(*groups, "__slice").distinct().withColumn(step, F.explode(all_steps)).join(counts, [*groups, "__slice", step], "left")
+    upto = cells.withColumn("__s", F.coalesce(F.sum("__s").over(Window.partitionBy(*groups, "__slice").orderBy(step)), F.lit(0)))
+
+    def values(places: DataFrame) -> DataFrame:
+        places = places.withColumnRenamed(step, "__step")
+        held = places.join(sliced, [*groups, "__slice"]).where(F.col(step) <= F.col("__step"))
+        return held.drop(step).withColumnRenamed("__step", step)
+
+    return _from_slices(upto, values, [*groups, step], probs, names)
+
+
+def combined_quantiles(hist: DataFrame, groups: list[str], part: str, wholes: DataFrame, probs: list[float],
+                       names: list[str], slices: int = 512) -> DataFrame:
+    """Exact quantiles of wholes that share parts, with ``n_present``, the number of their values.
+
+    ``hist`` has the counts ``n`` of every ``value`` per group and part, and ``wholes`` the parts of each
+    whole, one per row. Only counts per slice are copied to all wholes of a part, and the values of the
+    slices that hold a wanted rank. Groups, parts and wholes must be few.
+    """
+    whole = [c for c in wholes.columns if c != part]
+    present = hist.where("value IS NOT NULL").select(*groups, part, F.col("value").alias("__v"), F.col("n").alias("__c"))
+    sliced = _sliced(present, groups, slices)
+    counts = sliced.groupBy(*groups, "__slice", part).agg(F.sum("__c").alias("__s"))
+    counts = counts.join(wholes, part).groupBy(*groups, *whole, "__slice").agg(F.sum("__s").alias("__s"))
+    return _from_slices(counts, lambda places: places.join(wholes, whole).join(sliced, [*groups, "__slice", part]), [*groups, *whole], probs, names)
+
+
+def _sliced(hist: DataFrame, groups: list[str], slices: int) -> DataFrame:
+    """``hist`` with the slice of each value ``__v``: the number of its group's split points up to it."""
     splits = cut_lineage(hist.groupBy(*groups).agg(
         F.array_distinct(F.percentile_approx("__v", [i / slices for i in range(1, slices)], 20 * slices)).alias("__splits")))
-    # The number of split points up to the value, found by halving.
+    # Found by halving the range of split points.
     strides = F.array(*[F.lit(1 << b) for b in reversed(range(slices.bit_length()))])
     ahead = lambda at, stride: at + F.when(F.get("__splits", at + stride - 1) <= F.col("__v"), stride).otherwise(0)
-    sliced = hist.join(splits, groups).withColumn("__slice", F.aggregate(strides, F.lit(0), ahead)).drop("__splits")
+    return hist.join(splits, groups).withColumn("__slice", F.aggregate(strides, F.lit(0), ahead)).drop("__splits")
 
-    counts = sliced.groupBy(*groups, "__slice", step).agg(F.sum("__c").alias("__s"))
-    all_steps = steps.agg(F.sort_array(F.collect_set(step)).alias("steps")).scalar()
-    cells = counts.select(*groups, "__slice").distinct().withColumn(step, F.explode(all_steps)).join(counts, [*groups, "__slice", step], "left")
-    upto = cells.withColumn("__s", F.coalesce(F.sum("__s").over(Window.partitionBy(*groups, "__slice").orderBy(step)), F.lit(0)))
-    at_step = Window.partitionBy(*groups, step)
-    upto = upto.withColumns({
-        "__off": F.sum("__s").over(at_step.orderBy("__slice")) - F.col("__s"), "n_present": F.sum("__s").over(at_step)})
+
+def _from_slices(counts: DataFrame, values: Callable[[DataFrame], DataFrame], keys: list[str], probs: list[float], names: list[str]) -> DataFrame:
+    """Quantiles per ``keys`` from the number ``__s`` of values in each slice.
+
+    ``values`` gives the counted values (``__v``, ``__c``) of the slices that it is asked for.
+    """
+    all_slices = Window.partitionBy(*keys)
+    placed = counts.withColumns({
+        "__off": F.sum("__s").over(all_slices.orderBy("__slice")) - F.col("__s"), "n_present": F.sum("__s").over(all_slices)})
     positions = F.array(*[F.struct(F.lit(i).alias("k"), (F.lit(float(p)) * (F.col("n_present") - 1)).alias("pos")) for i, p in enumerate(probs)])
-    wanted = upto.where("__s > 0").withColumn("__q", F.explode(positions)).select(
-        *groups, step, "__slice", "__off", "__s", "n_present", F.col("__q.k").alias("__k"), F.col("__q.pos").alias("__pos"),
+    wanted = placed.where("__s > 0").withColumn("__q", F.explode(positions)).select(
+        *keys, "__slice", "__off", "__s", "n_present", F.col("__q.k").alias("__k"), F.col("__q.pos").alias("__pos"),
         F.explode(F.array_distinct(F.array(F.floor("__q.pos"), F.ceil("__q.pos")))).alias("__r"))
     wanted = cut_lineage(wanted.where("__r >= __off AND __r < __off + __s").withColumn("__r_in", F.col("__r") - F.col("__off")))
-
-    places = wanted.select(*groups, "__slice", F.col(step).alias("__step")).distinct()
-    present = (
-        places.join(sliced, [*groups, "__slice"]).where(F.col(step) <= F.col("__step"))
-        .groupBy(*groups, "__slice", "__step", "__v").agg(F.sum("__c").alias("__c")).where("__c > 0"))
-    before = F.sum("__c").over(Window.partitionBy(*groups, "__slice", "__step").orderBy("__v")) - F.col("__c")
-    ranked = present.withColumn("__before", before).withColumnRenamed("__step", step)
-    hit = wanted.join(ranked, [*groups, "__slice", step]).where("__r_in >= __before AND __r_in < __before + __c")
-    return _interpolated(hit, [*groups, step, "n_present"], names)
+    held = values(wanted.select(*keys, "__slice").distinct()).groupBy(*keys, "__slice", "__v").agg(F.sum("__c").alias("__c")).where("__c > 0")
+    before = F.sum("__c").over(Window.partitionBy(*keys, "__slice").orderBy("__v")) - F.col("__c")
+    hit = wanted.join(held.withColumn("__before", before), [*keys, "__slice"]).where("__r_in >= __before AND __r_in < __before + __c")
+    return _interpolated(hit, [*keys, "n_present"], names)
 
 
 def stacked(df: DataFrame, keep: list[str], cols: list[str], name: str = "column_name", value: str = "value") -> DataFrame:

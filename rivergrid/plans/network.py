@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivergrid.operators.drainage import cycles, doubled_links, greatest_depth, sum_upstream, tree_nodes
-from rivergrid.operators.network import downstream_paths, links
+from rivergrid.operators.drainage import cycles, doubled_links, greatest_depth, sum_upstream, tree_nodes, ways_out
+from rivergrid.operators.network import downstream_paths
 from rivergrid.session import cut_lineage
 from rivergrid.sources.tables import Tables
 
@@ -67,18 +67,7 @@ def upstream_network_length(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hops_to_outlet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per segment: the terminal segment its water leaves by, steps and length to get there."""
-    r = _reaches(spark, base_dir)
-    paths = downstream_paths(r)
-    last = paths.groupBy("src").agg(F.max_by(F.struct("node", "hops", "dist"), "hops").alias("__l"))
-    lk = links(r).select(F.col("src").alias("node"), F.lit(True).alias("__continues"))
-    j = last.select("src", "__l.node", "__l.hops", "__l.dist").join(lk, "node", "left")
-    ok = F.col("__continues").isNull()
-    return j.select(
-        F.col("src").alias("seg_id_nat"),
-        F.when(ok, F.col("node")).alias("terminal_seg"),
-        F.when(ok, F.col("hops")).cast("int").alias("hops"),
-        F.when(ok, F.col("dist")).alias("length_m"),
-    )
+    return ways_out(_reaches(spark, base_dir))
 
 
 def topological_levels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -229,7 +229,7 @@ def subset_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of the cleaned model panel per subset, with whole-network fills kept."""
     panel = model_panel(spark, base_dir).clean
     values = [c for c in panel.columns if c not in ("seg_id_nat", "date")]
-    return subset_profile(fan_out(panel, Tables(spark, base_dir).subset_members()), values)
+    return subset_profile(panel, Tables(spark, base_dir).subset_members(), values)
 
 
 def panel_grid_sizes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,6 +32,22 @@ def test_levels(spark, folder):
     assert got == want
 
 
+def test_ways_out(spark, folder):
+    lead_nowhere = {a for (a, b) in brute_paths() if b in LOOP}
+    want = {k: (None, None, None) for k in lead_nowhere}
+    for (a, b), (hops, length) in brute_paths().items():
+        if a not in lead_nowhere and LINKS[b] not in LINKS:
+            want[a] = (b, hops, length)
+    assert {r[0]: tuple(r[1:]) for r in network.hops_to_outlet(spark, folder).collect()} == want
+
+
+def test_pairs_of_segments(spark, folder):
+    pairs = {(b, a): hops for (a, b), (hops, _) in brute_paths().items() if a != b}
+    assert {(r[0], r[1]): r[2] for r in network.upstream_closure(spark, folder).collect()} == pairs
+    signed = {(b, a): None if d is None else -d for (a, b), (_, d) in brute_paths().items()} | {k: d for k, (_, d) in brute_paths().items()}
+    assert {(r[0], r[1]): r[2] for r in network.network_distance_from_reaches(spark, folder).collect()} == signed
+
+
 def test_topology_findings(spark, folder):
     got = {r.seg_id_nat: r.finding for r in network.reach_topology_check(spark, folder).collect()}
     assert got == {**dict.fromkeys(LOOP, "cycle"), 30: "dangling", 1: "outlet"}

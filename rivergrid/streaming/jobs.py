@@ -17,7 +17,7 @@ from rivergrid.plans.observations import segment_day_temperature_from
 from rivergrid.sources.tables import FLOW_OBS, MODEL_DAILY, TEMP_OBS
 from rivergrid.spec import OUTLET_SEGMENT, standard_spec
 from rivergrid.streaming.monthly_panel import MonthlyPanel
-from rivergrid.streaming.upsert import BATCH, MONTH, MonthStore, month_of, overwrite_months, read_table, run_stream
+from rivergrid.streaming.upsert import BATCH, MONTH, MonthStore, by_day, month_of, overwrite_months, read_table, run_stream
 
 TEMP_VALUES = ["mean_temp_c", "min_temp_c", "max_temp_c"]
 
@@ -31,7 +31,7 @@ def segment_day_temperature_stream(spark: SparkSession, landing: str, root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id)
-        store.publish("segment_day", segment_day_temperature_from(rows.drop(BATCH, MONTH)), rows)
+        store.publish("segment_day", segment_day_temperature_from(by_day(rows.drop(BATCH, MONTH))), rows, ordered=True)
         store.clear(spark)
 
     run_stream(spark, landing, TEMP_OBS, root, handle, files_per_batch)

@@ -1,15 +1,16 @@
 """Idempotent upserts driven by Structured Streaming micro-batches.
 
 Delivered rows arrive as files in a landing folder. Each micro-batch is handled in
-``foreachBatch``: its rows are tagged with the batch id and merged into a row store partitioned by
-month, replacing any rows an earlier attempt of the same batch wrote. Derived tables are then
-recomputed for just the months the batch touched and swapped in with dynamic partition overwrite.
+``foreachBatch``: its rows are added to a row store partitioned by month and batch, replacing any
+rows an earlier attempt of the same batch wrote. Rows of earlier batches are never written again.
+Derived tables are then recomputed for just the months the batch touched and swapped in with dynamic
+partition overwrite.
 Because a replayed batch rewrites exactly the same partitions with the same content, the
 checkpointed stream survives restarts and lost executors without loss or double counting.
 
 Dynamic overwrite replaces only partitions that get rows. So every derived month also gets one
-marker row, which readers leave out: a month whose last row leaves a table is replaced as well. New
-content is staged first, so a partition is never overwritten by a query reading it.
+marker row, which readers leave out: a month whose last row leaves a table is replaced as well. A
+table that is changed from its own rows is staged first, so no query overwrites what it reads.
 """
 
 from __future__ import annotations
@@ -49,15 +50,27 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
 
 
-def overwrite_months(df: DataFrame, path: str) -> None:
+def overwrite_months(df: DataFrame, path: str, *within: str, ordered: bool = False) -> None:
     """Replace the month partitions present in ``df`` (and only those) at ``path``.
 
+    With ``within``, months are divided further by these columns, and only such parts are replaced.
+
     Rows are clustered by month with a rebalance, not a plain repartition: adaptive execution
     splits a month too large for one task over several writers and merges small ones, so files
-    stay of a reasonable size and a busy month is never written by a single task.
+    stay of a reasonable size and a busy month is never written by a single task. Rows that are
+    ``ordered`` by date already (see :func:`by_day`) are written as they lie.
+    """
+    placed = df if ordered else df.hint("rebalance", MONTH)
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH, *within).parquet(path)
+
+
+def by_day(rows: DataFrame, date: str = "date", seg: str = "seg_id_nat") -> DataFrame:
+    """``rows`` dealt to tasks in the order of their dates, all rows of a segment and day to the same one.
+
+    Counting or reducing them by segment and day then needs no further shuffle, and neither does writing
+    the result by month.
     """
-    (df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+    return rows.repartitionByRange(date, seg)
 
 
 class MonthStore:
@@ -86,21 +99,19 @@ class MonthStore:
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's rows; return every stored row of the months it touched."""
         tagged = batch.withColumn(MONTH, month_of(self.date_col)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        existing = read_table(batch.sparkSession, self.rows, tagged.schema)
-        if existing is not None:
-            kept = existing.join(tagged.select(MONTH).distinct(), MONTH, "left_semi").where(F.col(BATCH) != batch_id)
-            tagged = kept.unionByName(tagged)
-        merged = self.stage(tagged)
-        overwrite_months(merged, self.rows)
-        return merged
-
-    def publish(self, name: str, derived: DataFrame, rows: DataFrame) -> None:
-        """Replace the months of ``rows`` in table ``name`` by what was ``derived`` from them."""
+        overwrite_months(tagged, self.rows, BATCH)
+        stored = read_table(batch.sparkSession, self.rows, tagged.schema)
+        months = [r[0] for r in stored.where(F.col(BATCH) == batch_id).select(MONTH).distinct().collect()]
+        return stored.where(F.col(MONTH).isin(months))
+
+    def publish(self, name: str, derived: DataFrame, rows: DataFrame, ordered: bool = False) -> None:
+        """Replace the months of ``rows`` in table ``name`` by what was ``derived`` from them, but not from
+        the table itself. For ``ordered`` see :func:`overwrite_months`."""
         spark = derived.sparkSession
         months = rows.select(MONTH).union(spark.range(1).select(F.lit(ALWAYS))).distinct()
         dated = derived.withColumns({MONTH: month_of(self.date_col), MARKER: F.lit(False)})
         marked = dated.unionByName(months.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
-        overwrite_months(self.stage(marked), f"{self.root}/{name}")
+        overwrite_months(marked, f"{self.root}/{name}", ordered=ordered)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame | None:
         """A derived table's rows; None if no file has arrived yet."""

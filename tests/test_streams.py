@@ -78,3 +78,12 @@ def test_model_panel_in_any_order(spark, stream):
 
 def test_empty_delivery(stream):
     assert stream(jobs.temperature_panel_stream, TEMP_OBS, []).count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.segment_day_temperature_stream, jobs.temperature_panel_stream])
+def test_stored_rows_are_not_written_again(stream, tmp_path, job):
+    files = lambda: {str(p): p.stat().st_mtime_ns for p in (tmp_path / "state" / "rows").rglob("*.parquet")}
+    stream(job, TEMP_OBS, [temp(1, "a", D1, 4.0)])
+    first = files()
+    stream(job, TEMP_OBS, [temp(1, "b", D1, 6.0)])
+    assert first and first.items() < files().items()

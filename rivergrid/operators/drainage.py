@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivergrid.operators.network import links
-from rivergrid.session import cut_lineage
+from rivergrid.session import cut_lineage, spread
+
+#: Rounds of sums that one task runs without storing them.
+ROUNDS_AT_ONCE = 3
 
 
 def cycles(reaches: DataFrame) -> DataFrame:
@@ -62,13 +65,18 @@ def _passed_on(values: DataFrame, jump: DataFrame) -> DataFrame:
             .select(*rest, F.explode(to).alias("to")).select(*rest, "to.*").where("node IS NOT NULL"))
 
 
-def sum_upstream(values: DataFrame, sums: list[str], pointers: Iterator[tuple[int, DataFrame]]) -> DataFrame:
+def sum_upstream(values: DataFrame, sums: list[str], pointers: Iterator[tuple[int, DataFrame]], near: str | None = None,
+                 rows: int = 0) -> DataFrame:
     """``sums`` of every node plus those of all nodes that drain into it, for equal other columns.
 
-    A node without a row of its own gets one if anything upstream has one.
+    A node without a row of its own gets one if anything upstream has one. If ``values`` are spread by a
+    column ``near``, its rows stay together and rounds need no shuffle; ``rows`` is about how many there
+    are. Every few rounds the sums are stored, since a task holds the sums of all rounds that it runs at once.
     """
     keys = [c for c in values.columns if c not in sums]
-    for _, jump in pointers:
+    for i, (_, jump) in enumerate(pointers):
+        if near and i and i % ROUNDS_AT_ONCE == 0:
+            values = spread(cut_lineage(values), rows, near)
         values = _passed_on(values, jump).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
     return values
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rivergrid.functions.columns import mask_range
 from rivergrid.operators.drainage import cycles, doubled_links, next_below, sum_upstream, tree_nodes
 from rivergrid.plans.observations import segment_day_discharge_from
-from rivergrid.session import cut_lineage
+from rivergrid.session import cut_lineage, spread
 from rivergrid.sources.tables import Tables
 
 YEAR_DAYS = 365.25
@@ -75,15 +75,17 @@ def upstream_daily_rain(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     reaches = t.reaches()
     looped = cut_lineage(cycles(reaches))
-    # Rows of a date stay together, so that the sums of all rounds need no further shuffle.
-    own = t.model_daily().select("date", "seg_id_nat", "seg_rain").repartition("date").groupBy("date", "seg_id_nat").agg(
+    daily = t.model_daily().select("date", "seg_id_nat", "seg_rain")
+    n = daily.count()
+    # Rows of a date stay together, so that sums need few further shuffles.
+    own = spread(daily, n, "date").groupBy("date", "seg_id_nat").agg(
         F.max("seg_rain").alias("rain"))
     own = own.join(tree_nodes(reaches, looped), "seg_id_nat", "left").withColumn("node", F.coalesce("node", "seg_id_nat"))
     own = cut_lineage(own)
-    sums = own.where("rain IS NOT NULL").repartition("date").groupBy("date", "node").agg(
+    sums = spread(own.where("rain IS NOT NULL"), n, "date").groupBy("date", "node").agg(
         F.sum("rain").alias("total"), F.count("rain").alias("n_present"))
-    catchment = sum_upstream(sums, ["total", "n_present"], doubled_links(reaches, looped))
-    return own.join(catchment, ["date", "node"], "left").select(
+    catchment = cut_lineage(sum_upstream(sums, ["total", "n_present"], doubled_links(reaches, looped), "date", n))
+    return spread(own, n, "date", "node").join(spread(catchment, n, "date", "node"), ["date", "node"], "left").select(
         "seg_id_nat", "date", F.coalesce("n_present", F.lit(0)).cast("bigint").alias("n_present"),
         (F.col("total") / F.col("n_present")).alias("rain_mean"))
 

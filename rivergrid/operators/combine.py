@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivergrid.functions.columns import nulls_for_nan
+from rivergrid.session import spread
 from rivergrid.spec import DEFAULT_DROP, KEYS
 
 
@@ -59,16 +60,18 @@ def merge_outer(dfs: list[DataFrame], keys=KEYS) -> DataFrame:
     return reduce(merge2, dfs)
 
 
-def merge_unique(left: DataFrame, right: DataFrame, keys=KEYS) -> DataFrame:
+def merge_unique(left: DataFrame, right: DataFrame, keys=KEYS, rows: int = 0) -> DataFrame:
     """The rows of ``merge_outer([left, right])`` whose key is complete and occurs once in it.
 
     A key that either side repeats can't be among them, so rows are never paired: both sides are
-    laid under each other and every key is reduced to one row with a count for each side.
+    laid under each other and every key is reduced to one row with a count for each side. If the number
+    of their ``rows`` is given, keys are spread over as many tasks as that needs.
     """
     clash = [c for c in left.columns if c in right.columns and c not in keys]
     sides = [df.withColumnsRenamed({c: f"{c}_{end}" for c in clash}) for df, end in ((left, "x"), (right, "y"))]
     values = [c for df in sides for c in df.columns if c not in keys]
     both = sides[0].withColumn("__side", F.lit(0)).unionByName(sides[1].withColumn("__side", F.lit(1)), allowMissingColumns=True)
+    both = spread(both, rows, *keys) if rows else both
     once = reduce(lambda a, b: a & b, [F.count_if(F.col("__side") == i) <= 1 for i in (0, 1)])
     whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return (both.where(whole).groupBy(*keys).agg(once.alias("__once"), *[F.first(c, ignorenulls=True).alias(c) for c in values])

@@ -24,6 +24,12 @@ def test_any_order_of_axes(spark):
         assert sorted(map(tuple, got.collect()), key=lambda r: r[:3]) == want
 
 
+def test_cells_are_plain_columns(spark):
+    # A function called per cell and variable would be many times slower than an expression over columns.
+    flat = flatten_axes(spark.createDataFrame([], SCHEMA), list(AXES), list("vwxy"))
+    assert "lambdafunction" not in flat._jdf.queryExecution().analyzed().toString()
+
+
 def test_empty_axes_have_no_rows(spark):
     grid = ([], [1], None, (["seg"], []), None, None, None)
     assert flatten_axes(spark.createDataFrame([grid], SCHEMA), list(AXES), list("vwxy")).count() == 0

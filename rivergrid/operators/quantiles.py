@@ -130,13 +130,18 @@ def combined_quantiles(hist: DataFrame, groups: list[str], part: str, wholes: Da
 
 
 def _sliced(hist: DataFrame, groups: list[str], slices: int) -> DataFrame:
-    """``hist`` with the slice of each value ``__v``: the number of its group's split points up to it."""
+    """``hist`` with the slice of each value ``__v``: the number of its group's split points up to it.
+
+    The result is stored, since both the counts per slice and the values of single slices are taken from it.
+    """
     splits = cut_lineage(hist.groupBy(*groups).agg(
         F.array_distinct(F.percentile_approx("__v", [i / slices for i in range(1, slices)], 20 * slices)).alias("__splits")))
-    # Found by halving the range of split points.
-    strides = F.array(*[F.lit(1 << b) for b in reversed(range(slices.bit_length()))])
-    ahead = lambda at, stride: at + F.when(F.get("__splits", at + stride - 1) <= F.col("__v"), stride).otherwise(0)
-    return hist.join(splits, groups).withColumn("__slice", F.aggregate(strides, F.lit(0), ahead)).drop("__splits")
+    found = hist.join(splits, groups).withColumn("__slice", F.lit(0))
+    # Found by halving the range of split points, one column after the other.
+    for stride in (1 << b for b in reversed(range(slices.bit_length()))):
+        ahead = F.get("__splits", F.col("__slice") + stride - 1) <= F.col("__v")
+        found = found.withColumn("__slice", F.col("__slice") + F.when(ahead, stride).otherwise(0))
+    return cut_lineage(found.drop("__splits"))
 
 
 def _from_slices(counts: DataFrame, values: Callable[[DataFrame], DataFrame], keys: list[str], probs: list[float], names: list[str]) -> DataFrame:

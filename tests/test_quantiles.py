@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivergrid.operators.grid import global_index
-from rivergrid.operators.quantiles import exact_quantiles
+from rivergrid.operators.quantiles import _sliced, exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -57,3 +57,13 @@ def test_result_does_not_depend_on_the_plan(spark, slices):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
         cached.unpersist()
+
+
+def test_slices_are_found_once(spark):
+    rows = [(g, float(v), 1) for g, n in (("a", 100), ("b", 3)) for v in range(n)]
+    found = _sliced(spark.createDataFrame(rows, "g string, __v double, __c long"), ["g"], 4)
+    # Read from stored rows, so that no later step looks for them again.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    slices = {g: [r["__slice"] for r in found.where(F.col("g") == g).orderBy("__v").collect()] for g in "ab"}
+    assert slices["a"] == sorted(slices["a"]) and [slices["a"].count(i) for i in range(4)] == pytest.approx([25] * 4, abs=3)
+    assert slices["b"] == sorted(slices["b"]) and max(slices["b"]) <= 3

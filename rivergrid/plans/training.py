@@ -27,8 +27,12 @@ def _held_out() -> Column:
 
 
 def _usable_temperatures(t: Tables) -> DataFrame:
-    """Plausible observed temperatures on a known segment, exact copies once."""
-    return t.temp_obs().where(F.col("seg_id_nat").isNotNull() & F.col("mean_temp_c").between(-50.0, 50.0)).distinct()
+    """Plausible observed temperatures on a known segment, exact copies once.
+
+    Rows are dealt by segment and date, so grouping them by these moves them no second time.
+    """
+    usable = t.temp_obs().where(F.col("seg_id_nat").isNotNull() & F.col("mean_temp_c").between(-50.0, 50.0))
+    return usable.repartition("seg_id_nat", "date").distinct()
 
 
 def model_ready_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

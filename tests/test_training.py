@@ -1,6 +1,7 @@
 """Predictions of held-out temperatures, and values taken from the nearest observed segment."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ def test_held_out_temperatures_are_never_learned_from(spark):
     assert tuple(total(rows)) == pytest.approx(tuple(total(other)))
 
 
+def test_temperatures_are_shuffled_once_per_segment_and_date(spark):
+    rows = spark.createDataFrame([(1, dt.datetime(2012, 1, 1), "a", 5.0), (1, dt.datetime(2012, 1, 1), "a", 5.0), (1, dt.datetime(2012, 1, 1), "b", 8.0)],
+                                 "seg_id_nat long, date timestamp_ntz, site_id string, mean_temp_c double")
+    means = _usable_temperatures(SimpleNamespace(temp_obs=lambda: rows)).groupBy("seg_id_nat", "date").agg(F.avg("mean_temp_c").alias("mean"))
+    assert means._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r["mean"] for r in means.collect()] == [6.5]
+
+
 def test_nothing_to_learn_from(spark):
     t = Tables(spark, data_dir("sf0.01"))
     rows = _usable_temperatures(t).where("in_time_holdout")

@@ -20,15 +20,14 @@ def matrix_to_pairs(wide: DataFrame, from_col: str = "from") -> DataFrame:
     """A wide matrix (first column names the row, other headers name columns) as pairs.
 
     Null cells are kept; a header like ``1002.0`` names segment 1002, and one with a
-    fraction fails the job, naming it.
+    fraction fails the job, naming it. A row is taken apart as one list, so a task compiles one
+    expression and not one per column.
     """
-    value_cols = [F.col(f"`{c}`") for c in wide.columns if c != from_col]
-    long = wide.unpivot([F.col(f"`{from_col}`").alias("__from")], value_cols, "__to", "distance_m")
-    return long.select(
-        whole_id("__from", "matrix row").alias("from_seg"),
-        whole_id("__to", "matrix column").alias("to_seg"),
-        F.col("distance_m").cast("double").alias("distance_m"),
-    )
+    heads = [c for c in wide.columns if c != from_col]
+    row = F.array(*[F.col(f"`{c}`").cast("double") for c in heads])
+    cells = wide.select(F.col(f"`{from_col}`").alias("__from"), F.posexplode(row).alias("__pos", "distance_m"))
+    head = F.get(F.array(*[F.lit(c) for c in heads]), F.col("__pos"))
+    return cells.select(whole_id("__from", "matrix row").alias("from_seg"), whole_id(head, "matrix column").alias("to_seg"), "distance_m")
 
 
 def matrix_exclude(pairs: DataFrame, ids) -> DataFrame:

@@ -31,6 +31,11 @@ def test_full_matrix_views(spark, wide):
     }
 
 
+def test_wide_rows_are_taken_apart_as_lists(wide):
+    # One expression per column would be compiled anew in every task.
+    assert "Expand" not in matrix_to_pairs(wide)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_subset_axes_follow_list_order(spark, wide):
     pairs = matrix_exclude(matrix_to_pairs(wide), [3558])
     members = spark.createDataFrame([("s", 2007.0, 0), ("s", 2005.0, 1), ("s", 2007.0, 2), ("s", 3558.0, 3)],

@@ -128,3 +128,12 @@ def test_profile_text(spark):
         "width: 0.0% filled",
     ]
     assert profile_text(profile(df.limit(0)), "gauges").first()[0].split("\n")[:2] == ["gauges, 0 segment-days", "date: no rows"]
+
+
+def test_no_value_is_moved_to_find_its_cell(spark):
+    panel = spark.createDataFrame([(1, 1, 5.0), (1, 2, 6.0), (2, 2, None)], "seg_id_nat long, date int, v double")
+    members = spark.createDataFrame([("s", 2.0, 0)], "subset string, seg_id_nat double, pos long")
+    grid = densify(panel, members)
+    assert sorted(map(tuple, grid.collect()), key=str) == [("full", 1, 1, 5.0), ("full", 1, 2, 6.0), ("full", 2, 1, None), ("full", 2, 2, None), ("s", 2, 2, None)]
+    joins = [line for line in grid._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("date#" in line for line in joins)

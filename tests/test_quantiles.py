@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivergrid.operators.grid import global_index
-from rivergrid.operators.quantiles import _sliced, exact_quantiles
+from rivergrid.operators.quantiles import _sliced, column_quantiles, exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -67,3 +67,13 @@ def test_slices_are_found_once(spark):
     slices = {g: [r["__slice"] for r in found.where(F.col("g") == g).orderBy("__v").collect()] for g in "ab"}
     assert slices["a"] == sorted(slices["a"]) and [slices["a"].count(i) for i in range(4)] == pytest.approx([25] * 4, abs=3)
     assert slices["b"] == sorted(slices["b"]) and max(slices["b"]) <= 3
+
+
+def test_whole_columns_without_moving_their_values(spark):
+    values = np.random.default_rng(3).lognormal(0, 2, 4000).round(2)
+    rows = [(float(v), None, int(v) if v > 1 else None, 0.0 if i % 3 else -float(i)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "a double, nothing double, whole int, `mostly zero` double")
+    got = {r.column_name: list(r)[1:] for r in column_quantiles(df, df.columns, PROBS, ["a", "b", "c", "d", "e"]).collect()}
+    assert set(got) == {"a", "whole", "mostly zero"}
+    for at, name in ((0, "a"), (2, "whole"), (3, "mostly zero")):
+        assert got[name] == pytest.approx(list(np.quantile([r[at] for r in rows if r[at] is not None], PROBS)))

@@ -8,6 +8,8 @@ over all its dates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,17 @@ def _null_key(keys) -> F.Column:
     return cond
 
 
-def split_quarantine(df: DataFrame, keys=KEYS, store: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_quarantine(df: DataFrame, keys=KEYS, store: bool | Callable[[DataFrame], DataFrame] = False) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows).
 
     Quarantined rows keep their values and gain ``reason`` ('null_key' before
     'repeated_key') and ``n_key_rows``. With ``store`` the counted rows are stored, so that keys are
-    counted once however often either part is read.
+    counted once however often either part is read. A function given as ``store`` stores them and
+    returns them as stored, for a caller that removes them itself.
     """
     counted = with_key_count(df, keys)
-    counted = cut_lineage(counted) if store else counted
+    if store:
+        counted = store(counted) if callable(store) else cut_lineage(counted)
     bad_null = _null_key(keys)
     clean = counted.where(~bad_null & (F.col("n_key_rows") == 1)).drop("n_key_rows")
     quarantine = counted.where(bad_null | (F.col("n_key_rows") > 1)).withColumn(

@@ -46,11 +46,10 @@ def temperature_panel_stream(spark: SparkSession, landing: str, root: str, files
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id)
         keyed = exclude_segments(rows.select("seg_id_nat", "date", "mean_temp_c", "site_id", BATCH), (OUTLET_SEGMENT,))
-        clean, quarantine = split_quarantine(by_day(keyed))
-        # Stored once with their reasons, so that rows are put in order only once for both tables.
-        checked = store.stage(quarantine.unionByName(clean, allowMissingColumns=True))
-        store.publish("panel", checked.where("reason IS NULL").select("seg_id_nat", "date", "mean_temp_c"), rows, ordered=True)
-        store.publish("quarantine", checked.where("reason IS NOT NULL"), rows)
+        # Rows are put in order and their keys counted once for both tables.
+        clean, quarantine = split_quarantine(by_day(keyed), store=store.stage)
+        store.publish("panel", clean.select("seg_id_nat", "date", "mean_temp_c"), rows, ordered=True)
+        store.publish("quarantine", quarantine, rows, ordered=True)
         store.clear(spark)
 
     run_stream(spark, landing, TEMP_OBS, root, handle, files_per_batch)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivergrid.sources.tables import FLOW_OBS, MODEL_DAILY, TEMP_OBS
 from rivergrid.streaming import jobs
+from rivergrid.streaming.upsert import MonthStore
 
 D1, D2, D3 = datetime(2012, 1, 5), datetime(2012, 2, 5), datetime(2012, 2, 6)
 
@@ -39,6 +40,30 @@ def test_repeated_key_leaves_the_panel(spark, stream, tmp_path):
     assert not any((tmp_path / "state" / "_staging").iterdir())
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """The optimized plans of what jobs stage, as text."""
+    plans, stage = [], MonthStore.stage
+
+    def noted(self, df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(self, df)
+
+    monkeypatch.setattr(MonthStore, "stage", noted)
+    return plans
+
+
+def test_temperature_keys_are_counted_once_a_batch(spark, stream, staged, tmp_path):
+    rows = [temp(1, "a", D1, 4.0), temp(1, "a", D1, 4.0), temp(None, "b", D2, 1.0), temp(None, "c", D2, None), temp(2, "d", None, 2.0),
+            temp(2, "e", D3, float("nan")), temp(1003, "f", D3, 3.0)]
+    panel = stream(jobs.temperature_panel_stream, TEMP_OBS, rows)
+    assert [plan.count("Window [") for plan in staged] == [1]
+    assert [tuple(r) for r in panel.collect()] == [(2, D3, None)]
+    quarantine = spark.read.parquet(str(tmp_path / "state" / "quarantine")).where("not __marker")
+    assert sorted((r.site_id, r.reason, r.n_key_rows) for r in quarantine.collect()) == [
+        ("a", "repeated_key", 2), ("a", "repeated_key", 2), ("b", "null_key", 2), ("c", "null_key", 2), ("d", "null_key", 1)]
+
+
 def test_copies_count_once_over_deliveries(stream):
     job = jobs.segment_day_temperature_stream
     stream(job, TEMP_OBS, [temp(1, "a", D1, 4.0)])

model_panel_stream: count keys once per batch

Symptom: Each batch read the stored rows of its months four times, and shuffled them twice, before any rule of the panel was applied.
Evidence: Clean and quarantined rows were put together from two branches that differ in where missing keys are filtered, so both sampled, shuffled and sorted all rows of the months.
Fix: MonthlyPanel has split_quarantine store the counted rows once. The rules, the panel and its quarantine read them from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1166 -> 1108 s, shuffle 8.03 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 13.81 -> 11.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5690 -> 4495 s, shuffle 54.52 -> 37.96 GB, spill 0.00 -> 0.00 GB, read 75.66 -> 63.34 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1201 -> 957 s, shuffle 8.03 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 13.81 -> 11.50 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -35,12 +35,11 @@ class MonthlyPanel:
     def replace(self, rows: DataFrame) -> None:
         """Put ``rows``, all there are of the months in their month column, in place of these months."""
         bare = rows.drop(MONTH)
-        clean, quarantine = split_quarantine(by_day(exclude_segments(bare, self.spec.exclude)), self.spec.keys)
         rules = MonthlyRules.of(self.spec, bare.columns)
-        # Stored once in the order of their dates, so that neither rules nor writing shuffle them again.
-        judged = self.store.stage(quarantine.unionByName(clean, allowMissingColumns=True))
-        settled = rules.settle(judged.where("reason IS NULL").select(*bare.columns))
-        self.store.publish("checked", settled.unionByName(judged.where("reason IS NOT NULL"), allowMissingColumns=True), rows, ordered=True)
+        # Stored once in the order of their dates, so that neither rules nor writing count keys or shuffle rows again.
+        clean, quarantine = split_quarantine(by_day(exclude_segments(bare, self.spec.exclude)), self.spec.keys, store=self.store.stage)
+        settled = rules.settle(clean)
+        self.store.publish("checked", settled.unionByName(quarantine, allowMissingColumns=True), rows, ordered=True)
         self.store.publish("sums", rules.sums(settled), rows)
 
     def panel(self, spark: SparkSession) -> DataFrame | None:

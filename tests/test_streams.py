@@ -101,6 +101,17 @@ def test_model_panel_in_any_order(spark, stream):
     assert sorted(tuple(r) for r in got.collect()) == [(1, D1, 8.0, 3.0), (1, D3, 8.0, 3.0)]
 
 
+def test_model_keys_are_counted_once_a_batch(spark, stream, staged, tmp_path):
+    row = lambda seg, day, gw: (seg, day, 1.0, 0.0, 1.0, gw, 5.0, 5.0, 2.0)
+    rows = [row(1, D1, 4.0), row(2, D1, None), row(2, D2, 1.0), row(2, D2, 1.0), row(None, D3, 9.0), row(1003, D3, 9.0)]
+    panel = stream(jobs.model_panel_stream, MODEL_DAILY, rows).select("seg_id_nat", "date", "seg_tave_gw")
+    assert [plan.count("Window [") for plan in staged] == [1]
+    assert sorted(tuple(r) for r in panel.collect()) == [(1, D1, 4.0), (2, D1, 4.0)]
+    quarantine = spark.read.parquet(str(tmp_path / "state" / "checked")).where("reason is not null")
+    assert sorted((r.reason, r.seg_id_nat, r.n_key_rows) for r in quarantine.collect()) == [
+        ("null_key", None, 1), ("repeated_key", 2, 2), ("repeated_key", 2, 2)]
+
+
 def test_empty_delivery(stream):
     assert stream(jobs.temperature_panel_stream, TEMP_OBS, []).count() == 0
 

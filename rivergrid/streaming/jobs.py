@@ -30,8 +30,8 @@ def segment_day_temperature_stream(spark: SparkSession, landing: str, root: str,
     store = MonthStore(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id)
-        store.publish("segment_day", segment_day_temperature_from(by_day(rows.drop(BATCH, MONTH))), rows, ordered=True)
+        rows, months = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id)
+        store.publish("segment_day", segment_day_temperature_from(by_day(rows.drop(BATCH, MONTH))), months, ordered=True)
         store.clear(spark)
 
     run_stream(spark, landing, TEMP_OBS, root, handle, files_per_batch)
@@ -44,12 +44,12 @@ def temperature_panel_stream(spark: SparkSession, landing: str, root: str, files
     store = MonthStore(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id)
+        rows, months = store.merge(nulls_for_nan(batch, TEMP_VALUES), batch_id)
         keyed = exclude_segments(rows.select("seg_id_nat", "date", "mean_temp_c", "site_id", BATCH), (OUTLET_SEGMENT,))
         # Rows are put in order and their keys counted once for both tables.
         clean, quarantine = split_quarantine(by_day(keyed), store=store.stage)
-        store.publish("panel", clean.select("seg_id_nat", "date", "mean_temp_c"), rows, ordered=True)
-        store.publish("quarantine", quarantine, rows, ordered=True)
+        store.publish("panel", clean.select("seg_id_nat", "date", "mean_temp_c"), months, ordered=True)
+        store.publish("quarantine", quarantine, months, ordered=True)
         store.clear(spark)
 
     run_stream(spark, landing, TEMP_OBS, root, handle, files_per_batch)
@@ -63,13 +63,13 @@ def flow_daily_stream_counts(spark: SparkSession, landing: str, root: str, files
     store = MonthStore(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = store.merge(batch, batch_id)
+        rows, months = store.merge(batch, batch_id)
         counts = rows.groupBy("date").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("site_id").alias("n_gauges"),
             F.count_if(present("discharge_cms")).alias("n_present"),
         )
-        store.publish("daily_counts", counts, rows)
+        store.publish("daily_counts", counts, months)
         store.clear(spark)
 
     run_stream(spark, landing, FLOW_OBS, root, handle, files_per_batch)
@@ -142,7 +142,8 @@ def model_panel_stream(spark: SparkSession, landing: str, root: str, files_per_b
     panel = MonthlyPanel(root, standard_spec("model"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        panel.replace(panel.store.merge(normalise(batch, ()), batch_id).drop(BATCH))
+        rows, months = panel.store.merge(normalise(batch, ()), batch_id)
+        panel.replace(rows.drop(BATCH), months)
         panel.store.clear(spark)
 
     run_stream(spark, landing, MODEL_DAILY, root, handle, files_per_batch)

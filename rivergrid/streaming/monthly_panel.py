@@ -28,19 +28,20 @@ class MonthlyPanel:
         The same rows may be delivered again, as they must be if an earlier attempt broke off.
         """
         try:
-            self.replace(self.store.stage(normalise(rows, self.spec.drop).withColumn(MONTH, month_of(DATE))))
+            staged = self.store.stage(normalise(rows, self.spec.drop).withColumn(MONTH, month_of(DATE)))
+            self.replace(staged, [r[0] for r in staged.select(MONTH).distinct().collect()])
         finally:
             self.store.clear(rows.sparkSession)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Put ``rows``, all there are of the months in their month column, in place of these months."""
+    def replace(self, rows: DataFrame, months: list[str]) -> None:
+        """Put ``rows``, all there are of ``months``, in place of these months."""
         bare = rows.drop(MONTH)
         rules = MonthlyRules.of(self.spec, bare.columns)
         # Stored once in the order of their dates, so that neither rules nor writing count keys or shuffle rows again.
         clean, quarantine = split_quarantine(by_day(exclude_segments(bare, self.spec.exclude)), self.spec.keys, store=self.store.stage)
         settled = rules.settle(clean)
-        self.store.publish("checked", settled.unionByName(quarantine, allowMissingColumns=True), rows, ordered=True)
-        self.store.publish("sums", rules.sums(settled), rows)
+        self.store.publish("checked", settled.unionByName(quarantine, allowMissingColumns=True), months, ordered=True)
+        self.store.publish("sums", rules.sums(settled), months)
 
     def panel(self, spark: SparkSession) -> DataFrame | None:
         """The cleaned panel of all months, None before the first delivery."""

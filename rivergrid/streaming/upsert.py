@@ -96,21 +96,21 @@ class MonthStore:
             fs, folder = _folder(spark, self._staged.pop())
             fs.delete(folder, True)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's rows; return every stored row of the months it touched."""
+    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[str]]:
+        """Store the batch's rows; return every stored row of the months it touched, and these months."""
         tagged = batch.withColumn(MONTH, month_of(self.date_col)).withColumn(BATCH, F.lit(batch_id).cast("long"))
         overwrite_months(tagged, self.rows, BATCH)
         stored = read_table(batch.sparkSession, self.rows, tagged.schema)
         months = [r[0] for r in stored.where(F.col(BATCH) == batch_id).select(MONTH).distinct().collect()]
-        return stored.where(F.col(MONTH).isin(months))
+        return stored.where(F.col(MONTH).isin(months)), months
 
-    def publish(self, name: str, derived: DataFrame, rows: DataFrame, ordered: bool = False) -> None:
-        """Replace the months of ``rows`` in table ``name`` by what was ``derived`` from them, but not from
-        the table itself. For ``ordered`` see :func:`overwrite_months`."""
-        spark = derived.sparkSession
-        months = rows.select(MONTH).union(spark.range(1).select(F.lit(ALWAYS))).distinct()
+    def publish(self, name: str, derived: DataFrame, months: list[str], ordered: bool = False) -> None:
+        """Replace ``months`` in table ``name`` by what was ``derived`` from their rows, but not from the
+        table itself. For ``ordered`` see :func:`overwrite_months`."""
+        one = derived.sparkSession.range(0, 1, numPartitions=1)
+        markers = one.select(F.explode(F.lit([*months, ALWAYS])).alias(MONTH), F.lit(True).alias(MARKER))
         dated = derived.withColumns({MONTH: month_of(self.date_col), MARKER: F.lit(False)})
-        marked = dated.unionByName(months.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
+        marked = dated.unionByName(markers, allowMissingColumns=True)
         overwrite_months(marked, f"{self.root}/{name}", ordered=ordered)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame | None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivergrid.sources.tables import FLOW_OBS, MODEL_DAILY, TEMP_OBS
-from rivergrid.streaming import jobs
+from rivergrid.streaming import jobs, upsert
 from rivergrid.streaming.upsert import MonthStore
 
 D1, D2, D3 = datetime(2012, 1, 5), datetime(2012, 2, 5), datetime(2012, 2, 6)
@@ -72,6 +72,21 @@ def test_copies_count_once_over_deliveries(stream):
     assert stream(job, TEMP_OBS).collect() == again
 
 
+def test_segment_days_are_written_from_one_scan(spark, stream, monkeypatch):
+    plans, overwrite = [], upsert.overwrite_months
+
+    def noted(df, path, *within, **how):
+        if path.endswith("/segment_day"):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        overwrite(df, path, *within, **how)
+
+    monkeypatch.setattr(upsert, "overwrite_months", noted)
+    rows = [temp(1, "a", D1, 4.0), temp(None, "b", D2, 5.0), temp(2, "c", None, float("nan")), temp(2, "c", None, float("nan"))]
+    got = stream(jobs.segment_day_temperature_stream, TEMP_OBS, rows)
+    assert [plan.count("Relation [") for plan in plans] == [1]
+    assert {(r.seg_id_nat, r.date, r.mean_temp_c, r.n_rows) for r in got.collect()} == {(1, D1, 4.0, 1), (2, None, None, 1)}
+
+
 def test_daily_counts_keep_undated_rows(stream):
     job = jobs.flow_daily_stream_counts
     stream(job, FLOW_OBS, [(1, "g", None, 1.0), (1, "g", D1, 1.0)])

temperature_panel_stream: deal the quarantine by month again

Symptom: With ten times the rows, the largest task used 134 MB, against 84 MB before the quarantine was written as it lay.
Evidence: In the event log the largest tasks read up to 757,000 stored rows without a shuffle and sorted them by month to write the quarantine.
Fix: The quarantine is rebalanced by month before it is written, as it was at first, which bounds a task's rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1719 -> 1338 s, shuffle 10.25 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.64 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7538 -> 6016 s, shuffle 62.88 -> 48.10 GB, spill 0.00 -> 0.00 GB, read 33.77 -> 24.13 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1685 -> 1224 s, shuffle 10.12 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.64 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -49,7 +49,7 @@ def temperature_panel_stream(spark: SparkSession, landing: str, root: str, files
         # Rows are put in order and their keys counted once for both tables.
         clean, quarantine = split_quarantine(by_day(keyed), store=store.stage)
         store.publish("panel", clean.select("seg_id_nat", "date", "mean_temp_c"), months, ordered=True)
-        store.publish("quarantine", quarantine, months, ordered=True)
+        store.publish("quarantine", quarantine, months)
         store.clear(spark)
 
     run_stream(spark, landing, TEMP_OBS, root, handle, files_per_batch)
